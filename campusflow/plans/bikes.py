@@ -248,3 +248,66 @@ WHERE {_START_TS} IS NOT NULL
   AND tripduration > 0
   AND (birthyear IS NULL OR (birthyear >= 1900 AND birthyear <= year({_START_TS})))
 """
+
+
+# ---- models and graphs -----------------------------------------------------------
+
+def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell subscribers from casual customers; score the held-out trips.
+
+    Trips with ``trip_id % 5 == 0`` are held out and scored, the rest train.
+    Features: duration, hour and weekday of the start, whether the trip
+    returns to its start, and the share of casual riders among training
+    trips starting or ending at the start and end stations.  A gradient-boosted tree ensemble makes the prediction;
+    ``probability`` is the predicted chance of ``Customer``.
+    """
+    from pyspark.ml.classification import GBTClassifier
+
+    from campusflow.operators.learn import (feature_pipeline, positive_probability,
+                                            smoothed_rate, with_rate)
+
+    trips = (load_trips(spark, data_dir)
+             .where(F.col("usertype").isin("Subscriber", "Customer")).distinct())
+    start = parse_local_minute("starttime")
+    feats = trips.select(
+        "trip_id", "from_station_id", "to_station_id",
+        (F.col("usertype") == "Customer").cast("double").alias("label"),
+        F.log1p(F.greatest(F.col("tripduration"), F.lit(0))).alias("log_duration"),
+        (F.col("from_station_id") == F.col("to_station_id")).cast("double").alias("round_trip"),
+        F.coalesce(F.hour(start) + F.minute(start) / 60.0, F.lit(-1.0)).alias("hour"),
+        F.coalesce(F.dayofweek(start), F.lit(-1)).alias("weekday"))
+    held_out = (F.col("trip_id") % 5) == 0
+    train, test = feats.where(~held_out), feats.where(held_out)
+    # A station's casual share pools the trips that start or end there.
+    visits = (train.select(F.col("from_station_id").alias("station_id"), "label")
+              .unionByName(train.select(F.col("to_station_id").alias("station_id"), "label")))
+    rates, overall = smoothed_rate(visits, "station_id", F.col("label"), prior_weight=5.0)
+    for key in ("from_station_id", "to_station_id"):
+        keyed = rates.withColumnRenamed("station_id", key)
+        train = with_rate(train, keyed, key, overall, "station_id__rate").withColumnRenamed(
+            "station_id__rate", f"{key}__rate")
+        test = with_rate(test, keyed, key, overall, "station_id__rate").withColumnRenamed(
+            "station_id__rate", f"{key}__rate")
+    numeric = ["log_duration", "round_trip", "hour", "weekday", "from_station_id__rate",
+               "to_station_id__rate"]
+    model = feature_pipeline([], numeric, GBTClassifier(
+        maxIter=60, maxDepth=4, stepSize=0.1, seed=7)).fit(train)
+    scored = model.transform(test)
+    return scored.select(
+        "trip_id",
+        F.when(F.col("prediction") == 1.0, "Customer").otherwise("Subscriber")
+        .alias("predicted_usertype"),
+        positive_probability(scored).alias("probability"))
+
+
+def station_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Importance of each station as the stationary rank of a random rider.
+
+    Every trip adds weight 1 to the edge from its start to its end station.
+    """
+    from campusflow.operators.graph import pagerank
+
+    edges = load_trips(spark, data_dir).select(
+        F.col("from_station_id").alias("src"), F.col("to_station_id").alias("dst"),
+        F.lit(1.0).alias("weight"))
+    return pagerank(edges, damping).select(F.col("node").alias("station_id"), "rank")

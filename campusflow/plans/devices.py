@@ -202,3 +202,40 @@ HAVING AVG(c02_level) > 1200 ORDER BY avg_c02_level DESC
 """
 
 DEVICE_JSON_INGEST_SQL = "SELECT * FROM device_readings"
+
+
+def device_location_clusters(spark: SparkSession, data_dir: str, k: int = 5,
+                             seed: int = 7) -> DataFrame:
+    """Group devices into ``k`` regions by where they report from.
+
+    Each device is placed at the mean of its readings' positions; positions
+    are clustered as points on the unit sphere (k-means on x, y, z), so
+    longitudes near +-180 degrees are neighbours.  Returns each device's
+    position and cluster, with the cluster centre's latitude and longitude.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    readings = load_readings(spark, data_dir)
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = (readings.groupBy("device_id")
+              .agg(F.avg(F.cos(lat) * F.cos(lon)).alias("x"),
+                   F.avg(F.cos(lat) * F.sin(lon)).alias("y"),
+                   F.avg(F.sin(lat)).alias("z")))
+    vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    centres = spark.createDataFrame(
+        [(i, *map(float, c)) for i, c in enumerate(model.clusterCenters())],
+        "cluster INT, cx DOUBLE, cy DOUBLE, cz DOUBLE")
+    placed = model.transform(vectors).select("device_id", "x", "y", "z",
+                                             F.col("cluster").cast("int"))
+    to_lat = lambda x, y, z: F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
+    to_lon = lambda x, y: F.degrees(F.atan2(y, x))
+    return (placed.join(F.broadcast(centres), "cluster")
+            .select("device_id",
+                    to_lat(F.col("x"), F.col("y"), F.col("z")).alias("latitude"),
+                    to_lon(F.col("x"), F.col("y")).alias("longitude"),
+                    "cluster",
+                    to_lat(F.col("cx"), F.col("cy"), F.col("cz")).alias("centre_latitude"),
+                    to_lon(F.col("cx"), F.col("cy")).alias("centre_longitude")))

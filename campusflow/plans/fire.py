@@ -316,3 +316,45 @@ SELECT * EXCLUDE (rn), {_STRICT_DATE} AS CallDateParsed,
 FROM (SELECT *, row_number() OVER (PARTITION BY RowID) AS rn FROM fire_calls)
 WHERE rn = 1
 """
+
+
+# ---- model ---------------------------------------------------------------------
+
+PRIORITY_FEATURES = ("CallType", "Neighborhood", "Battalion", "UnitType", "CallMonth")
+
+
+def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each call's final priority (2 or 3) from what is known at dispatch.
+
+    One example per incident, from its dispatch with the smallest ``RowID``
+    (a mergeable arg-min, so incidents with many units cost nothing extra).
+    Incidents with ``IncidentNumber % 5 == 0`` are held out and scored.
+    A logistic regression over one-hot encoded call type, neighbourhood,
+    battalion, unit type and call month gives ``probability_3``.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    from campusflow.operators.learn import feature_pipeline, positive_probability
+    from campusflow.operators.relational import min_row_by
+
+    calls = load_table(spark, data_dir, "fire_calls")
+    payload = ["CallType", "Neighborhood", "Battalion", "UnitType", "CallDate",
+               "FinalPriority"]
+    first = min_row_by(["IncidentNumber"], [F.col("RowID")], payload, calls)
+    examples = first.select(
+        "IncidentNumber",
+        (F.col("FinalPriority") == 3).cast("double").alias("label"),
+        *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in PRIORITY_FEATURES[:4]],
+        F.coalesce(month_of(parse_date("CallDate")).cast("string"), F.lit("(none)"))
+        .alias("CallMonth"))
+    held_out = (F.col("IncidentNumber") % 5) == 0
+    train = examples.where(~held_out & F.col("label").isNotNull())
+    test = examples.where(held_out)
+    model = feature_pipeline(list(PRIORITY_FEATURES), [], LogisticRegression(
+        maxIter=100, regParam=0.001)).fit(train)
+    scored = model.transform(test)
+    return scored.select(
+        "IncidentNumber",
+        F.when(F.col("prediction") == 1.0, 3).otherwise(2).cast("int")
+        .alias("predicted_priority"),
+        positive_probability(scored).alias("probability_3"))

@@ -301,3 +301,44 @@ FROM flight_delays WHERE origin = 'KVR'
 """
 
 OBJECT_STORE_SCAN_SQL = "SELECT * FROM flight_delays"
+
+
+# ---- model and graph ---------------------------------------------------------------
+
+def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn departure delay from route and schedule; predict held-out flights.
+
+    Flights departing on day 25 or later of a month are held out and
+    scored, the rest train.  A regularised linear model over one-hot
+    origin, destination, month and hour plus distance predicts the delay.
+    """
+    from pyspark.ml.regression import LinearRegression
+
+    from campusflow.operators.learn import feature_pipeline
+
+    flights = load_flights(spark, data_dir).where(F.col("delay").isNotNull()).distinct()
+    feats = flights.select(
+        "date", "origin", "destination", "delay",
+        F.col("delay").cast("double").alias("label"),
+        F.col("distance").cast("double").alias("distance_d"),
+        F.coalesce(F.substring("date", 1, 2), F.lit("")).alias("month"),
+        F.coalesce(F.substring("date", 5, 2), F.lit("")).alias("hour"),
+        digits_to_int("date", 3, 2).alias("day"))
+    held_out = F.coalesce(F.col("day") >= 25, F.lit(False))
+    train, test = feats.where(~held_out), feats.where(held_out)
+    model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
+                             LinearRegression(regParam=0.01, elasticNetParam=0.0)
+                             ).fit(train)
+    return model.transform(test).select(
+        "date", "origin", "destination", "delay",
+        F.col("prediction").alias("predicted_delay"))
+
+
+def route_hops_from_hub(spark: SparkSession, data_dir: str, hub: str = "KVR") -> DataFrame:
+    """Fewest flight legs from ``hub`` to each reachable airport."""
+    from campusflow.operators.graph import shortest_hops
+
+    legs = load_flights(spark, data_dir).select(F.col("origin").alias("src"),
+                                                F.col("destination").alias("dst"))
+    return shortest_hops(legs, hub).select(F.col("node").alias("airport"),
+                                           F.col("hops").cast("int").alias("hops"))
