@@ -291,7 +291,7 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = ["log_duration", "round_trip", "hour", "weekday", "from_station_id__rate",
                "to_station_id__rate"]
     model = feature_pipeline([], numeric, GBTClassifier(
-        maxIter=60, maxDepth=4, stepSize=0.1, seed=7)).fit(train)
+        maxIter=30, maxDepth=4, stepSize=0.2, seed=7)).fit(train)
     scored = model.transform(test)
     return scored.select(
         "trip_id",

@@ -351,7 +351,7 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = examples.where(~held_out & F.col("label").isNotNull())
     test = examples.where(held_out)
     model = feature_pipeline(list(PRIORITY_FEATURES), [], LogisticRegression(
-        maxIter=100, regParam=0.001)).fit(train)
+        maxIter=40, regParam=0.001)).fit(train)
     scored = model.transform(test)
     return scored.select(
         "IncidentNumber",

@@ -327,7 +327,8 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.col("day") >= 25, F.lit(False))
     train, test = feats.where(~held_out), feats.where(held_out)
     model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
-                             LinearRegression(regParam=0.01, elasticNetParam=0.0)
+                             LinearRegression(regParam=0.01, elasticNetParam=0.0,
+                                              solver="normal")
                              ).fit(train)
     return model.transform(test).select(
         "date", "origin", "destination", "delay",
