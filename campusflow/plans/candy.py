@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.sources.files import read_csv_inferred
+from campusflow.session import run_dir
+from campusflow.sources.files import read_csv_inferred, read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +34,12 @@ def state_color_totals(tallies: DataFrame) -> DataFrame:
 
 
 def _report(totals: DataFrame) -> TallyReport:
-    # The grouped result is tiny next to its input: save it once to the
-    # checkpoint folder so the group count and the returned rows share one
-    # scan of the source.
-    saved = totals.checkpoint()
+    # Save the grouped result once to the shared folder, so the group count
+    # and the returned rows share one scan of the source.
+    spark = totals.sparkSession
+    path = run_dir(spark, "tallies")
+    write_parquet(totals, path)
+    saved = read_parquet(spark, path)
     groups = saved.count()
     log.info("state/colour groups: %d", groups)
     return TallyReport(saved.orderBy(F.desc_nulls_last("total")), groups)

@@ -35,8 +35,16 @@ def calls_in_year(calls: DataFrame, year: int) -> DataFrame:
     return calls.where(in_year(parse_date("CallDate"), year))
 
 
-def distinct_dispatches(calls: DataFrame) -> DataFrame:
-    """One row per ``RowID``: exact copies collapse."""
+def distinct_dispatches(calls: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``RowID``: exact copies collapse.
+
+    With ``columns``, only those (and ``RowID``) are kept.  Rows sharing a
+    ``RowID`` are exact copies, so a plain ``distinct`` over the kept columns
+    collapses them; it runs as a hash aggregate on narrow rows, where
+    keeping one arbitrary row per id would sort every column.
+    """
+    if columns:
+        return calls.select("RowID", *columns).distinct()
     return calls.dropDuplicates(["RowID"])
 
 
@@ -76,7 +84,8 @@ def neighborhood_zip_counts(calls: DataFrame) -> DataFrame:
 
 
 def call_type_delay_stats(calls: DataFrame) -> DataFrame:
-    return (distinct_dispatches(calls).groupBy("CallType")
+    return (distinct_dispatches(calls, "CallType", "IncidentNumber", "Delay")
+            .groupBy("CallType")
             .agg(F.countDistinct("IncidentNumber").alias("calls"),
                  F.count(F.lit(1)).alias("dispatches"),
                  F.avg(F.col("Delay").cast("double")).alias("avg_delay"),
@@ -102,7 +111,9 @@ def neighborhood_delay_percentiles(calls: DataFrame) -> DataFrame:
 
 
 def unit_type_year_stats(calls: DataFrame) -> DataFrame:
-    return (with_call_date(distinct_dispatches(calls))
+    dispatches = distinct_dispatches(calls, "UnitType", "CallDate",
+                                     "UnitSequenceInCallDispatch", "Delay")
+    return (with_call_date(dispatches)
             .groupBy("UnitType", "CallYear")
             .agg(F.count(F.lit(1)).alias("dispatches"),
                  F.count(F.when(F.col("UnitSequenceInCallDispatch") > 1, 1))
@@ -186,9 +197,10 @@ def calls_partitioned_export(spark: SparkSession, data_dir: str, year: int = 201
     out = out_dir or run_dir(spark, "calls-by-year")
     calls = load_table(spark, data_dir, "fire_calls").withColumn(
         "CallYear", year_of(parse_date("CallDate")))
-    # One shuffle by year gives each year folder whole files instead of one
-    # small file per input task.
-    write_parquet(calls.repartition("CallYear"), out, partition_by=["CallYear"])
+    # No shuffle by year: a single year may hold a large share of all rows,
+    # and a year-keyed shuffle would hand it to one writer task.  Each input
+    # task writes its own file into every year folder it touches.
+    write_parquet(calls, out, partition_by=["CallYear"])
     back = (spark.read.option("basePath", out)
             .parquet(f"{out}/CallYear={year}"))
     return back.select("CallNumber", "UnitID", "IncidentNumber", "CallType",

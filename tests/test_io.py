@@ -57,7 +57,7 @@ def test_tally_report_counts_groups(spark, sf_dir):
 
 def test_three_schema_modes_agree_on_rows(spark, sf_dir):
     path = os.path.join(scratch(), "trips")
-    write_csv(load_table(spark, sf_dir, "bike_trips").coalesce(1), path)
+    write_csv(load_table(spark, sf_dir, "bike_trips"), path)
     report = bikes.schema_mode_report(spark, path).collect()
     n = load_table(spark, sf_dir, "bike_trips").count()
     assert {r["row_count"] for r in report} == {n}
