@@ -154,6 +154,25 @@ def schema_mode_report(spark: SparkSession, csv_path: str) -> DataFrame:
     return out
 
 
+def net_flows(trips: DataFrame) -> DataFrame:
+    """Per station: trips leaving, trips arriving and the net gain of bikes.
+
+    Each trip is one departure at its start and one arrival at its end (a
+    round trip is both at one station).  Both sides are tallied with partial
+    aggregation before the union is reduced, so a very busy station costs
+    no more than any other.
+    """
+    out = (trips.groupBy(F.col("from_station_id").alias("station_id"))
+           .agg(F.count(F.lit(1)).alias("departures"))
+           .withColumn("arrivals", F.lit(0).cast("bigint")))
+    arrive = (trips.groupBy(F.col("to_station_id").alias("station_id"))
+              .agg(F.count(F.lit(1)).alias("arrivals"))
+              .withColumn("departures", F.lit(0).cast("bigint")))
+    both = out.unionByName(arrive).groupBy("station_id").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    return both.withColumn("net_gain", F.col("arrivals") - F.col("departures"))
+
+
 # ---- jobs over a data folder ---------------------------------------------------
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +210,11 @@ def rider_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_band_counts(load_trips(spark, data_dir))
 
 
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net gain of bikes per station (for rebalancing)."""
+    return net_flows(load_trips(spark, data_dir))
+
+
 def trips_ingest_validated(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Validate and load the trips; return the valid table."""
@@ -235,6 +259,15 @@ SELECT CASE WHEN birthyear IS NULL OR {_START_TS} IS NULL THEN 'Unknown'
 FROM bike_trips GROUP BY 1
 """
 
+STATION_NET_FLOW_SQL = """
+WITH legs AS (SELECT from_station_id AS station_id, 1 AS dep, 0 AS arr FROM bike_trips
+              UNION ALL
+              SELECT to_station_id, 0, 1 FROM bike_trips)
+SELECT station_id, CAST(SUM(dep) AS BIGINT) AS departures, CAST(SUM(arr) AS BIGINT) AS arrivals,
+       CAST(SUM(arr) - SUM(dep) AS BIGINT) AS net_gain
+FROM legs GROUP BY station_id
+"""
+
 TRIPS_INGEST_VALIDATED_SQL = f"""
 SELECT DISTINCT trip_id, {_START_TS} AS start_ts,
        try_strptime(stoptime, '%-m/%-d/%Y %-H:%M') AS stop_ts, bikeid, tripduration,

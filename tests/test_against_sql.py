@@ -15,6 +15,7 @@ CASES = [
     (bikes.busiest_routes, bikes.BUSIEST_ROUTES_SQL),
     (bikes.trip_duration_by_usertype, bikes.TRIP_DURATION_BY_USERTYPE_SQL),
     (bikes.rider_age_bands, bikes.RIDER_AGE_BANDS_SQL),
+    (bikes.station_net_flow, bikes.STATION_NET_FLOW_SQL),
     (fire.call_types_in_year, fire.CALL_TYPES_IN_YEAR_SQL),
     (fire.calls_by_month, fire.CALLS_BY_MONTH_SQL),
     (fire.calls_by_neighborhood, fire.CALLS_BY_NEIGHBORHOOD_SQL),
@@ -65,6 +66,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
+    "station_net_flow",
     "delay_stats_by_call_type", "dispatches_by_unit_type_year", "latest_reading_per_device",
     "sensor_averages_by_country", "delay_bands", "flights_by_month", "origin_date_window",
     "latest_salary_per_employee", "current_title_counts", "calls_stream_weekly_counts"}]
