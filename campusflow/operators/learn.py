@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 def categorical_stages(columns: Sequence[str]) -> tuple[list, list[str]]:
     """Index and one-hot encode string columns; returns stages and vector columns."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in columns]
+    # One indexer over all columns learns every vocabulary in a single pass.
+    indexer = StringIndexer(inputCols=list(columns),
+                            outputCols=[f"{c}__idx" for c in columns],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[f"{c}__idx" for c in columns],
                             outputCols=[f"{c}__vec" for c in columns],
                             handleInvalid="keep")
-    return [*indexers, encoder], [f"{c}__vec" for c in columns]
+    return [indexer, encoder], [f"{c}__vec" for c in columns]
 
 
 def feature_pipeline(categorical: Sequence[str], numeric: Sequence[str],

@@ -323,8 +323,11 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             "station_id__rate", f"{key}__rate")
     numeric = ["log_duration", "round_trip", "hour", "weekday", "from_station_id__rate",
                "to_station_id__rate"]
+    # Boosting scans the training rows once per tree: keep them cached.
+    train = train.persist()
     model = feature_pipeline([], numeric, GBTClassifier(
         maxIter=30, maxDepth=4, stepSize=0.2, seed=7)).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     return scored.select(
         "trip_id",

@@ -360,10 +360,11 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(month_of(parse_date("CallDate")).cast("string"), F.lit("(none)"))
         .alias("CallMonth"))
     held_out = (F.col("IncidentNumber") % 5) == 0
-    train = examples.where(~held_out & F.col("label").isNotNull())
+    train = examples.where(~held_out & F.col("label").isNotNull()).persist()
     test = examples.where(held_out)
     model = feature_pipeline(list(PRIORITY_FEATURES), [], LogisticRegression(
         maxIter=40, regParam=0.001)).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     return scored.select(
         "IncidentNumber",

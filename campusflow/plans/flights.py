@@ -325,11 +325,14 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.substring("date", 5, 2), F.lit("")).alias("hour"),
         digits_to_int("date", 3, 2).alias("day"))
     held_out = F.coalesce(F.col("day") >= 25, F.lit(False))
-    train, test = feats.where(~held_out), feats.where(held_out)
+    # The pipeline scans the training rows several times (vocabularies, then
+    # the fit); keep the de-duplicated rows in executor memory meanwhile.
+    train, test = feats.where(~held_out).persist(), feats.where(held_out)
     model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
                              LinearRegression(regParam=0.01, elasticNetParam=0.0,
                                               solver="normal")
                              ).fit(train)
+    train.unpersist()
     return model.transform(test).select(
         "date", "origin", "destination", "delay",
         F.col("prediction").alias("predicted_delay"))
