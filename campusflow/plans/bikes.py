@@ -222,7 +222,7 @@ def trips_ingest_validated(spark: SparkSession, data_dir: str,
     return ingest_trips(spark, load_trips(spark, data_dir), out).valid
 
 
-# ---- reference SQL over a view named bike_trips ---------------------------------
+# ---- expected results as SQL, over a view named bike_trips ---------------------------------
 
 TRIPS_BY_DESTINATION_SQL = """
 SELECT to_station_name, COUNT(*) AS count FROM bike_trips WHERE gender = 'Female'

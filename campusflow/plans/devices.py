@@ -146,7 +146,7 @@ def ingest_json_readings(spark: SparkSession, json_path: str) -> DataFrame:
     return bind_record(read_json(spark, json_path), struct_of(READINGS_DDL))
 
 
-# ---- reference SQL over a view named device_readings ---------------------------
+# ---- expected results as SQL, over a view named device_readings ---------------------------
 
 LOW_BATTERY_DEVICES_SQL = """
 SELECT device_name, battery_level FROM device_readings WHERE battery_level < 3

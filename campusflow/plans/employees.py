@@ -232,7 +232,7 @@ def salary_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("salary").alias("avg_salary")))
 
 
-# ---- reference SQL over views employees, salaries, titles ------------------------
+# ---- expected results as SQL, over views employees, salaries, titles ------------------------
 
 EMPLOYEES_PROFILE_SQL = """
 SELECT position, column_name, data_type, (SELECT COUNT(*) FROM employees) AS row_count

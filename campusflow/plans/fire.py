@@ -246,7 +246,7 @@ def top_neighborhoods(calls: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("NumberOfCalls"), F.asc_nulls_first("Neighborhood")])
 
 
-# ---- reference SQL over a view named fire_calls (default parameters) ------------
+# ---- expected results as SQL, over a view named fire_calls (default parameters) ------------
 
 _STRICT_DATE = ("CASE WHEN regexp_matches(CallDate, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') "
                 "THEN try_strptime(CallDate, '%m/%d/%Y')::DATE END")

@@ -234,7 +234,7 @@ def object_store_scan(spark: SparkSession, uri: str, auth: ObjectStoreAuth) -> D
     return read_object_store(spark, uri, "csv", auth, FLIGHTS_DDL)
 
 
-# ---- reference SQL over a view named flight_delays (default parameters) ---------
+# ---- expected results as SQL, over a view named flight_delays (default parameters) ---------
 
 LONG_DELAYS_ON_ROUTE_SQL = """
 SELECT date, delay, origin, destination FROM flight_delays

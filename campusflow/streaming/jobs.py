@@ -179,7 +179,7 @@ def low_battery_alert_stream(spark: SparkSession, data_dir: str,
                               threshold, pattern="device_readings.parquet")
 
 
-# ---- reference SQL for the final results (views named after the tables) -----------
+# ---- expected final results as SQL (views named after the tables) -----------
 
 CO2_STREAM_BY_COUNTRY_SQL = """
 SELECT cn, CAST(SUM(c02_level) AS BIGINT) AS total_c02_level FROM device_readings GROUP BY cn

@@ -1,4 +1,4 @@
-"""Each analysis against its reference SQL, run by DuckDB over the same tables."""
+"""Each analysis against SQL stating its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
