@@ -103,8 +103,13 @@ def neighborhood_incident_estimates(calls: DataFrame) -> DataFrame:
 
 
 def neighborhood_delay_percentiles(calls: DataFrame) -> DataFrame:
+    """Median and 90th percentile of ``Delay`` per neighbourhood.
+
+    The sketch skips NULL delays, so a neighbourhood whose delays are all
+    NULL still appears, with NULL percentiles.
+    """
     q = approx_quantiles("Delay", [0.5, 0.9])
-    return (calls.where(F.col("Delay").isNotNull()).groupBy("Neighborhood")
+    return (calls.groupBy("Neighborhood")
             .agg(q.alias("_q"))
             .select("Neighborhood", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90")))

@@ -108,6 +108,13 @@ def test_quantiles_are_exact_for_small_groups(spark):
     assert got[None] == (7, 7, 7)
 
 
+def test_delay_percentiles_keep_groups_without_delays(spark):
+    rows = [("N1", float(d)) for d in range(1, 11)] + [("N2", None), (None, 5.0)]
+    calls = spark.createDataFrame(rows, "Neighborhood STRING, Delay FLOAT")
+    got = {r[0]: (r[1], r[2]) for r in fire.neighborhood_delay_percentiles(calls).collect()}
+    assert got == {"N1": (5.0, 9.0), "N2": (None, None), None: (5.0, 5.0)}
+
+
 def test_sketch_counts_small_groups_exactly(spark):
     rows = [("A", i) for i in range(100)] * 3 + [("B", 1), (None, 2)]
     df = spark.createDataFrame(rows, "cn STRING, device_id BIGINT")
