@@ -291,10 +291,11 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips with ``trip_id % 5 == 0`` are held out and scored, the rest train.
     Features: duration, hour and weekday of the start, whether the trip
     returns to its start, and the share of casual riders among training
-    trips starting or ending at the start and end stations.  A gradient-boosted tree ensemble makes the prediction;
-    ``probability`` is the predicted chance of ``Customer``.
+    trips starting or ending at the start and end stations.  A random forest
+    makes the prediction; ``probability`` is the predicted chance of
+    ``Customer``.
     """
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import RandomForestClassifier
 
     from campusflow.operators.learn import (feature_pipeline, positive_probability,
                                             smoothed_rate, with_rate)
@@ -323,10 +324,11 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             "station_id__rate", f"{key}__rate")
     numeric = ["log_duration", "round_trip", "hour", "weekday", "from_station_id__rate",
                "to_station_id__rate"]
-    # Boosting scans the training rows once per tree: keep them cached.
+    # The forest grows all trees level by level, one pass per level over
+    # the cached training rows.
     train = train.persist()
-    model = feature_pipeline([], numeric, GBTClassifier(
-        maxIter=30, maxDepth=4, stepSize=0.2, seed=7)).fit(train)
+    model = feature_pipeline([], numeric, RandomForestClassifier(
+        numTrees=40, maxDepth=6, seed=7)).fit(train)
     train.unpersist()
     scored = model.transform(test)
     return scored.select(

@@ -346,10 +346,11 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     One example per incident, from its dispatch with the smallest ``RowID``
     (a mergeable arg-min, so incidents with many units cost nothing extra).
     Incidents with ``IncidentNumber % 5 == 0`` are held out and scored.
-    A logistic regression over one-hot encoded call type, neighbourhood,
-    battalion, unit type and call month gives ``probability_3``.
+    A multinomial naive Bayes model over one-hot encoded call type,
+    neighbourhood, battalion, unit type and call month gives
+    ``probability_3``; it is fitted in a single pass over the examples.
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
 
     from campusflow.operators.learn import feature_pipeline, positive_probability
     from campusflow.operators.relational import min_row_by
@@ -367,8 +368,8 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.col("IncidentNumber") % 5) == 0
     train = examples.where(~held_out & F.col("label").isNotNull()).persist()
     test = examples.where(held_out)
-    model = feature_pipeline(list(PRIORITY_FEATURES), [], LogisticRegression(
-        maxIter=40, regParam=0.001)).fit(train)
+    model = feature_pipeline(list(PRIORITY_FEATURES), [], NaiveBayes(
+        modelType="multinomial", smoothing=1.0)).fit(train)
     train.unpersist()
     scored = model.transform(test)
     return scored.select(
