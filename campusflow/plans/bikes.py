@@ -310,6 +310,11 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("from_station_id") == F.col("to_station_id")).cast("double").alias("round_trip"),
         F.coalesce(F.hour(start) + F.minute(start) / 60.0, F.lit(-1.0)).alias("hour"),
         F.coalesce(F.dayofweek(start), F.lit(-1)).alias("weekday"))
+    # Saved once: the rates, the fit and the scoring all read these rows,
+    # and each recomputation would repeat the de-duplicating shuffle.
+    saved = run_dir(spark, "usertype-features")
+    write_parquet(feats, saved)
+    feats = read_parquet(spark, saved)
     held_out = (F.col("trip_id") % 5) == 0
     train, test = feats.where(~held_out), feats.where(held_out)
     # A station's casual share pools the trips that start or end there.

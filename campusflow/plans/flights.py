@@ -324,9 +324,12 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.substring("date", 1, 2), F.lit("")).alias("month"),
         F.coalesce(F.substring("date", 5, 2), F.lit("")).alias("hour"),
         digits_to_int("date", 3, 2).alias("day"))
+    # Saved once: vocabularies, fit and scoring all read these rows, and each
+    # recomputation would repeat the de-duplicating shuffle.
+    saved = run_dir(spark, "delay-features")
+    write_parquet(feats, saved)
+    feats = read_parquet(spark, saved)
     held_out = F.coalesce(F.col("day") >= 25, F.lit(False))
-    # The pipeline scans the training rows several times (vocabularies, then
-    # the fit); keep the de-duplicated rows in executor memory meanwhile.
     train, test = feats.where(~held_out).persist(), feats.where(held_out)
     model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
                              LinearRegression(regParam=0.01, elasticNetParam=0.0,
