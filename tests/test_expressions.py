@@ -136,3 +136,11 @@ def test_top_k_breaks_ties_deterministically(spark):
     got = [r["emp_no"] for r in employees.highest_salaries(df, 4).collect()]
     assert got == [0, 1, 2, 3]
     assert F is not None
+
+
+def test_preview_is_reproducible(spark):
+    from campusflow.operators.relational import preview
+    df = spark.createDataFrame([(i % 3, i) for i in range(50)], "a INT, b INT").repartition(7)
+    first = [tuple(r) for r in preview(df, 5).collect()]
+    assert first == [(0, 0), (0, 3), (0, 6), (0, 9), (0, 12)]
+    assert [tuple(r) for r in preview(df, 5).collect()] == first
