@@ -40,12 +40,12 @@ def distinct_dispatches(calls: DataFrame, *columns: str) -> DataFrame:
 
     With ``columns``, only those (and ``RowID``) are kept.  Rows sharing a
     ``RowID`` are exact copies, so a plain ``distinct`` over the kept columns
-    collapses them; it runs as a hash aggregate on narrow rows, where
-    keeping one arbitrary row per id would sort every column.
+    collapses them; it runs as a hash aggregate, where keeping one
+    arbitrary row per id would sort every column.
     """
     if columns:
-        return calls.select("RowID", *columns).distinct()
-    return calls.dropDuplicates(["RowID"])
+        calls = calls.select("RowID", *columns)
+    return calls.distinct()
 
 
 # ---- DataFrame-level analyses ------------------------------------------------

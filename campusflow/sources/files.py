@@ -17,9 +17,16 @@ from pyspark.sql import types as T
 Schema = T.StructType | str
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with column types deduced from the text (an extra scan)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+def read_csv_inferred(spark: SparkSession, path: str,
+                      sampling_ratio: float = 1.0) -> DataFrame:
+    """Headed CSV with column types deduced from the text.
+
+    Inference is an extra pass over the data; ``sampling_ratio`` below 1
+    bases it on a sample of the rows, at the risk of missing a rare value
+    that would widen a type.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True,
+                          samplingRatio=sampling_ratio)
 
 
 # A null marker that never occurs in text, so that only unquoted empty fields
