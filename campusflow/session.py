@@ -25,9 +25,28 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes).
+# Start with many shuffle partitions and let adaptive execution coalesce
+# them to the advisory size; split skewed join partitions; keep scan splits
+# at 128 MiB so each task's input fits comfortably in executor memory.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "campusflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    Pass ``conf=CLUSTER_CONF`` (plus any overrides) on a large cluster.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
