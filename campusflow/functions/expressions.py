@@ -46,17 +46,13 @@ _LOCAL_MINUTE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 def parse_local_minute(text: ColumnLike) -> Column:
     """Parse ``M/d/yyyy H:mm`` local time to ``TIMESTAMP_NTZ``; NULL if invalid.
 
-    The text is rearranged into ISO order and cast, so the result does not
-    depend on the session time zone, and impossible dates or times give NULL.
+    One regular-expression rewrite puts the fields in ISO order and a cast
+    validates them, so the result does not depend on the session time zone
+    (no local time is skipped by a daylight-saving change) and impossible
+    dates or times give NULL.
     """
     t = _col(text)
-    iso = F.concat_ws(
-        "",
-        F.regexp_extract(t, _LOCAL_MINUTE, 3), F.lit("-"),
-        F.lpad(F.regexp_extract(t, _LOCAL_MINUTE, 1), 2, "0"), F.lit("-"),
-        F.lpad(F.regexp_extract(t, _LOCAL_MINUTE, 2), 2, "0"), F.lit(" "),
-        F.lpad(F.regexp_extract(t, _LOCAL_MINUTE, 4), 2, "0"), F.lit(":"),
-        F.regexp_extract(t, _LOCAL_MINUTE, 5), F.lit(":00"))
+    iso = F.regexp_replace(t, _LOCAL_MINUTE, "$3-$1-$2 $4:$5:00")
     return F.when(t.rlike(_LOCAL_MINUTE), iso.try_cast("timestamp_ntz"))
 
 
