@@ -43,18 +43,20 @@ def ingest_readings(spark: SparkSession, folder: str, work_dir: str,
 
 def co2_running_totals(spark: SparkSession, folder: str, work_dir: str,
                        pattern: str | None = None, fmt: str = "parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 50) -> DataFrame:
     """Running total CO2 per country."""
     readings = arriving_files(spark, folder, fmt, READINGS_DDL, pattern,
                               max_files_per_trigger)
     agg = readings.groupBy("cn").agg(F.sum("c02_level").alias("total_c02_level"))
-    return run_running_aggregate(agg, ["cn"], f"{work_dir}/updates",
-                                 f"{work_dir}/checkpoint")
+    return run_running_aggregate(agg, ["cn"], f"{work_dir}/result",
+                                 f"{work_dir}/checkpoint", compact_every=compact_every)
 
 
 def weekly_dispatch_counts(spark: SparkSession, folder: str, work_dir: str,
                            pattern: str | None = None, fmt: str = "parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = 50) -> DataFrame:
     """Running count of distinct dispatches per year and ISO week.
 
     A ``RowID`` seen before -- in this batch or any earlier one -- is not
@@ -69,25 +71,29 @@ def weekly_dispatch_counts(spark: SparkSession, folder: str, work_dir: str,
                          iso_week_of("d").alias("CallWeekInTheYear"))
            .agg(F.count(F.lit(1)).alias("count")))
     return run_running_aggregate(agg, ["CallYear", "CallWeekInTheYear"],
-                                 f"{work_dir}/updates", f"{work_dir}/checkpoint")
+                                 f"{work_dir}/result", f"{work_dir}/checkpoint",
+                                 compact_every=compact_every)
 
 
 def band_counts(spark: SparkSession, folder: str, work_dir: str,
                 pattern: str | None = None, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                compact_every: int = 50) -> DataFrame:
     """Running count of flights per origin and delay band."""
     flights = arriving_files(spark, folder, fmt, FLIGHTS_DDL, pattern,
                              max_files_per_trigger)
     agg = (flights.groupBy("origin", delay_band("delay").alias("Flight_Delays"))
            .agg(F.count(F.lit(1)).alias("count")))
     return run_running_aggregate(agg, ["origin", "Flight_Delays"],
-                                 f"{work_dir}/updates", f"{work_dir}/checkpoint")
+                                 f"{work_dir}/result", f"{work_dir}/checkpoint",
+                                 compact_every=compact_every)
 
 
 def low_battery_alerts(spark: SparkSession, folder: str, work_dir: str,
                        threshold: int = 3, pattern: str | None = None,
                        fmt: str = "parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = 50) -> DataFrame:
     """Per device with a low reading: first low event time and number of low readings.
 
     Besides the running state, each device raises one alert, written to
@@ -111,8 +117,9 @@ def low_battery_alerts(spark: SparkSession, folder: str, work_dir: str,
             fresh = fresh.join(seen, "device_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{alerts_dir}/{BATCH_COLUMN}={batch_id}")
 
-    return run_running_aggregate(agg, ["device_id"], f"{work_dir}/updates",
-                                 f"{work_dir}/checkpoint", extra=raise_alerts)
+    return run_running_aggregate(agg, ["device_id"], f"{work_dir}/result",
+                                 f"{work_dir}/checkpoint", extra=raise_alerts,
+                                 compact_every=compact_every)
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame | None:

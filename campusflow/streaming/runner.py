@@ -11,6 +11,12 @@ with the same rows, so output is exactly-once; the current result is, per
 key, the row from the latest batch.  That read is a mergeable arg-max, so
 it neither collects a group into one task nor rewrites the whole result
 on every batch.
+
+So that reads do not grow with the life of the stream, every
+``compact_every`` batches the current result is also written as a snapshot
+named after the batch id; reads take the newest snapshot plus the batches
+after it (partition pruning skips the rest).  A replayed batch rewrites
+its snapshot with the same rows.
 """
 
 from __future__ import annotations
@@ -37,10 +43,21 @@ def arriving_files(spark: SparkSession, folder: str, fmt: str, schema: str,
 
 
 def write_batch_updates(out_dir: str,
-                        extra: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
+                        extra: Callable[[DataFrame, int], None] | None = None,
+                        keys: Sequence[str] | None = None, compact_every: int = 0):
+    """A ``foreachBatch`` function writing each batch's rows to its own folder.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch
+    also writes a snapshot of the current result (see ``current_result``).
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(
+            f"{out_dir}/updates/{BATCH_COLUMN}={batch_id}")
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            state = current_result(batch.sparkSession, out_dir, keys, upto=batch_id)
+            if state is not None:
+                state.write.mode("overwrite").parquet(
+                    f"{out_dir}/snapshots/{BATCH_COLUMN}={batch_id}")
         if extra is not None:
             extra(batch, batch_id)
     return handle
@@ -67,6 +84,30 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -
         return None
 
 
+def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str],
+                   upto: int | None = None) -> DataFrame | None:
+    """The running result: newest snapshot plus the update batches after it.
+
+    ``upto`` ignores batches after that id (used while writing a snapshot).
+    None before the first batch.
+    """
+    updates = read_batches(spark, f"{out_dir}/updates")
+    if updates is None:
+        return None
+    if upto is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) <= upto)
+    snapshots = read_batches(spark, f"{out_dir}/snapshots")
+    if snapshots is not None:
+        if upto is not None:
+            snapshots = snapshots.where(F.col(BATCH_COLUMN) < upto)
+        last = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is not None:
+            base = snapshots.where(F.col(BATCH_COLUMN) == last)
+            updates = base.unionByName(updates.where(F.col(BATCH_COLUMN) > last))
+    return latest_per_key(updates, keys).withColumn(
+        BATCH_COLUMN, F.lit(upto if upto is not None else 0))
+
+
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row from the latest batch (the current value of a running total)."""
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
@@ -77,14 +118,15 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def run_running_aggregate(aggregated: DataFrame, keys: Sequence[str], out_dir: str,
                           checkpoint_dir: str,
-                          extra: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                          extra: Callable[[DataFrame, int], None] | None = None,
+                          compact_every: int = 50) -> DataFrame:
     """Run a streaming aggregate to the end of its input; return the current totals."""
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(write_batch_updates(out_dir, extra)))
+              .foreachBatch(write_batch_updates(out_dir, extra, keys, compact_every)))
     run_until_caught_up(writer)
     spark = aggregated.sparkSession
-    updates = read_batches(spark, out_dir)
-    if updates is None:
+    result = current_result(spark, out_dir, keys)
+    if result is None:
         return spark.createDataFrame([], aggregated.schema)
-    return latest_per_key(updates, keys)
+    return result.drop(BATCH_COLUMN)

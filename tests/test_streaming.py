@@ -40,6 +40,21 @@ def test_co2_totals_survive_restart(spark, sf_dir):
     assert as_bag(again.collect()) == as_bag(expected)
 
 
+def test_compacted_totals_equal_uncompacted(spark, sf_dir):
+    flights_df = load_table(spark, sf_dir, "flight_delays")
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    pieces = _split(flights_df, 4)
+    for i, piece in enumerate(pieces[:2]):
+        _land(piece, landing, f"p{i}")
+    jobs.band_counts(spark, landing, work, max_files_per_trigger=1, compact_every=1)
+    for i, piece in enumerate(pieces[2:], start=2):
+        _land(piece, landing, f"p{i}")
+    final = jobs.band_counts(spark, landing, work, max_files_per_trigger=1, compact_every=1)
+    assert os.path.isdir(os.path.join(work, "result", "snapshots"))
+    expected = duck(sf_dir).execute(jobs.DELAY_BAND_STREAM_COUNTS_SQL).fetchall()
+    assert as_bag(final.collect()) == as_bag(expected)
+
+
 def test_weekly_counts_ignore_copies_arriving_later(spark, sf_dir):
     calls = load_table(spark, sf_dir, "fire_calls")
     landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
