@@ -215,7 +215,6 @@ def device_location_clusters(spark: SparkSession, data_dir: str, k: int = 5,
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     readings = load_readings(spark, data_dir)
     lat, lon = F.radians("latitude"), F.radians("longitude")

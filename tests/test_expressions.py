@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from campusflow.functions.expressions import (delay_band, digits_to_int, iso_week_of,
                                               parse_date, parse_local_minute,
                                               parse_yearless_date, trim_whitespace)
@@ -135,7 +133,6 @@ def test_top_k_breaks_ties_deterministically(spark):
     df = spark.createDataFrame(rows, "emp_no BIGINT, salary INT, from_date DATE, to_date DATE")
     got = [r["emp_no"] for r in employees.highest_salaries(df, 4).collect()]
     assert got == [0, 1, 2, 3]
-    assert F is not None
 
 
 def test_preview_is_reproducible(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import os
 import tempfile
 import uuid
@@ -181,4 +180,3 @@ def test_top_salaries_reach_both_sinks(spark, sf_dir):
     assert as_bag(in_db) == as_bag(ranked) == as_bag(in_csv)
     cols = describe_table(spark, conn, "aces").collect()
     assert [r["column_name"] for r in cols] == ["emp_no", "salary", "from_date", "to_date"]
-    assert datetime.date is not None
