@@ -56,6 +56,26 @@ def parse_local_minute(text: ColumnLike) -> Column:
     return F.when(t.rlike(_LOCAL_MINUTE), iso.try_cast("timestamp_ntz"))
 
 
+# MM/dd/yyyy hh:mm:ss AM -- zero-padded fields, 12-hour clock.
+_TWELVE_HOUR = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+
+
+def hour_of_twelve_hour_clock(text: ColumnLike) -> Column:
+    """Hour of day (0-23) of ``MM/dd/yyyy hh:mm:ss AM`` text; NULL if invalid.
+
+    12 AM is hour 0 and 12 PM hour 12.  The date must exist and the clock
+    fields be in range (hour 01-12, minute and second 00-59).
+    """
+    t = _col(text)
+    hh = F.regexp_extract(t, _TWELVE_HOUR, 4).try_cast("int")
+    mm = F.regexp_extract(t, _TWELVE_HOUR, 5).try_cast("int")
+    ss = F.regexp_extract(t, _TWELVE_HOUR, 6).try_cast("int")
+    pm = F.regexp_extract(t, _TWELVE_HOUR, 7) == "PM"
+    valid = (t.rlike(_TWELVE_HOUR) & hh.between(1, 12) & mm.between(0, 59)
+             & ss.between(0, 59) & F.try_to_date(F.substring(t, 1, 10), "MM/dd/yyyy").isNotNull())
+    return F.when(valid, (hh % 12) + F.when(pm, 12).otherwise(0))
+
+
 def year_of(date: ColumnLike) -> Column:
     """Calendar year."""
     return F.year(_col(date))

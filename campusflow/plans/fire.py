@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.expressions import (in_year, iso_week_of, month_of,
-                                              parse_date, year_of)
+from campusflow.functions.expressions import (hour_of_twelve_hour_clock, in_year,
+                                              iso_week_of, month_of, parse_date, year_of)
 from campusflow.operators.relational import top_k
 from campusflow.operators.sketches import approx_distinct, approx_quantiles
 from campusflow.session import run_dir
@@ -126,6 +126,14 @@ def unit_type_year_stats(calls: DataFrame) -> DataFrame:
                  F.avg(F.col("Delay").cast("double")).alias("avg_delay")))
 
 
+def hourly_dispatch_load(calls: DataFrame) -> DataFrame:
+    """Distinct dispatches and mean delay per hour of the unit's availability time."""
+    dispatches = distinct_dispatches(calls, "AvailableDtTm", "Delay")
+    return (dispatches.groupBy(hour_of_twelve_hour_clock("AvailableDtTm").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("dispatches"),
+                 F.avg(F.col("Delay").cast("double")).alias("avg_delay")))
+
+
 # ---- jobs over a data folder ---------------------------------------------------
 
 def call_types_in_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
@@ -180,6 +188,15 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhood_delay_percentiles(load_table(spark, data_dir, "fire_calls"))
 
 
+def dispatches_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatches and mean delay per hour of day, for staffing by shift.
+
+    The hour comes from ``AvailableDtTm`` (12-hour clock); rows without a
+    valid time form the NULL hour.  Exact copies count once.
+    """
+    return hourly_dispatch_load(load_table(spark, data_dir, "fire_calls"))
+
+
 def dispatches_by_unit_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatches, later units and mean delay per unit type and call year."""
     return unit_type_year_stats(load_table(spark, data_dir, "fire_calls"))
@@ -313,6 +330,16 @@ SELECT UnitType, CAST(year({_STRICT_DATE}) AS INTEGER) AS CallYear,
 FROM d GROUP BY 1, 2
 """
 
+DISPATCHES_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT RowID, AvailableDtTm, Delay FROM fire_calls)
+SELECT CASE WHEN regexp_matches(AvailableDtTm,
+                 '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$')
+            THEN CAST(hour(try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER)
+       END AS hour,
+       COUNT(*) AS dispatches, AVG(CAST(Delay AS DOUBLE)) AS avg_delay
+FROM d GROUP BY 1
+"""
+
 CALLS_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM fire_calls"
 
 CALLS_PARTITIONED_EXPORT_SQL = f"""

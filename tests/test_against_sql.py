@@ -27,6 +27,7 @@ CASES = [
     (fire.delay_stats_by_call_type, fire.DELAY_STATS_BY_CALL_TYPE_SQL),
     (fire.incidents_per_battalion_year, fire.INCIDENTS_PER_BATTALION_YEAR_SQL),
     (fire.dispatches_by_unit_type_year, fire.DISPATCHES_BY_UNIT_TYPE_YEAR_SQL),
+    (fire.dispatches_by_hour, fire.DISPATCHES_BY_HOUR_SQL),
     (fire.calls_partitioned_export, fire.CALLS_PARTITIONED_EXPORT_SQL),
     (devices.low_battery_devices, devices.LOW_BATTERY_DEVICES_SQL),
     (devices.co2_by_country, devices.CO2_BY_COUNTRY_SQL),
@@ -66,7 +67,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
-    "station_net_flow",
+    "station_net_flow", "dispatches_by_hour",
     "delay_stats_by_call_type", "dispatches_by_unit_type_year", "latest_reading_per_device",
     "sensor_averages_by_country", "delay_bands", "flights_by_month", "origin_date_window",
     "latest_salary_per_employee", "current_title_counts", "calls_stream_weekly_counts"}]

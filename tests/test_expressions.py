@@ -55,6 +55,16 @@ def test_local_minute_parsing(spark):
     assert got[2:] == [None, None, None]
 
 
+def test_twelve_hour_clock(spark):
+    from campusflow.functions.expressions import hour_of_twelve_hour_clock
+    df = spark.createDataFrame([("07/22/2016 12:05:00 AM",), ("07/22/2016 12:05:00 PM",),
+                                ("07/22/2016 09:17:00 PM",), ("02/30/2016 09:17:00 PM",),
+                                ("07/22/2016 13:00:00 PM",), ("7/22/2016 09:17:00 PM",),
+                                (None,)], "t STRING")
+    got = [r[0] for r in df.select(hour_of_twelve_hour_clock("t")).collect()]
+    assert got == [0, 12, 21, None, None, None, None]
+
+
 def test_digits_and_trim(spark):
     df = spark.createDataFrame([("03011200", " a\t"), ("ab011200", "b")], "d STRING, s STRING")
     rows = df.select(digits_to_int("d", 1, 4), trim_whitespace("s")).collect()
