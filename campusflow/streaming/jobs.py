@@ -17,6 +17,7 @@ from campusflow.functions.expressions import (delay_band, epoch_millis_to_instan
                                               iso_week_of, parse_date, year_of)
 from campusflow.session import run_dir
 from campusflow.sources.schemas import CALLS_DDL, FLIGHTS_DDL, READINGS_DDL
+from campusflow.sources.tables import table_path
 from campusflow.streaming.runner import (BATCH_COLUMN, arriving_files, read_batches,
                                          run_running_aggregate, run_until_caught_up)
 
@@ -159,31 +160,48 @@ def finalized_hourly_averages(spark: SparkSession, folder: str, work_dir: str,
         return spark.createDataFrame([], agg.schema)
 
 
-# ---- jobs over a data folder: the table file is the landing folder's only match --
+# ---- jobs over a data folder -------------------------------------------------------
+
+def table_landing(spark: SparkSession, data_dir: str, name: str, ddl: str) -> tuple[str, str | None]:
+    """Where to stream dataset ``name`` from: (folder, file-name pattern).
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as a single ``<name>.parquet`` file is streamed from the
+    data folder, narrowed to that file name.  The check lists files only
+    (the schema is given, so no file is opened).
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.schema(ddl).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, None
+
 
 def co2_stream_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total CO2 per country over the readings read as a stream."""
-    return co2_running_totals(spark, data_dir, run_dir(spark, "co2-stream"),
-                              pattern="device_readings.parquet")
+    folder, pattern = table_landing(spark, data_dir, "device_readings", READINGS_DDL)
+    return co2_running_totals(spark, folder, run_dir(spark, "co2-stream"), pattern=pattern)
 
 
 def calls_stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-dispatch counts per year and ISO week over the calls stream."""
-    return weekly_dispatch_counts(spark, data_dir, run_dir(spark, "calls-stream"),
-                                  pattern="fire_calls.parquet")
+    folder, pattern = table_landing(spark, data_dir, "fire_calls", CALLS_DDL)
+    return weekly_dispatch_counts(spark, folder, run_dir(spark, "calls-stream"),
+                                  pattern=pattern)
 
 
 def delay_band_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running flight counts per origin and delay band over the flights stream."""
-    return band_counts(spark, data_dir, run_dir(spark, "bands-stream"),
-                       pattern="flight_delays.parquet")
+    folder, pattern = table_landing(spark, data_dir, "flight_delays", FLIGHTS_DDL)
+    return band_counts(spark, folder, run_dir(spark, "bands-stream"), pattern=pattern)
 
 
 def low_battery_alert_stream(spark: SparkSession, data_dir: str,
                              threshold: int = 3) -> DataFrame:
     """Low-battery state per device over the readings stream."""
-    return low_battery_alerts(spark, data_dir, run_dir(spark, "battery-stream"),
-                              threshold, pattern="device_readings.parquet")
+    folder, pattern = table_landing(spark, data_dir, "device_readings", READINGS_DDL)
+    return low_battery_alerts(spark, folder, run_dir(spark, "battery-stream"),
+                              threshold, pattern=pattern)
 
 
 # ---- expected final results as SQL (views named after the tables) -----------
