@@ -103,6 +103,16 @@ def origin_delay_quantiles(flights: DataFrame) -> DataFrame:
             .select("origin", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
+def on_time_share(flights: DataFrame, tolerance: int = 15) -> DataFrame:
+    """Per origin: flights with a known delay, those within ``tolerance``
+    minutes (early departures count as on time), and their share."""
+    known = flights.where(F.col("delay").isNotNull())
+    return (known.groupBy("origin")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count(F.when(F.col("delay") <= F.lit(tolerance), 1)).alias("on_time"))
+            .withColumn("on_time_share", F.col("on_time") / F.col("flights")))
+
+
 def with_parsed_date(flights: DataFrame, year: int = 1970) -> DataFrame:
     """Replace the ``MMddHHmm`` text by a date in ``year`` (NULL if invalid).
 
@@ -149,6 +159,12 @@ def flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_delays(load_flights(spark, data_dir))
 
 
+def on_time_performance_by_origin(spark: SparkSession, data_dir: str,
+                                  tolerance: int = 15) -> DataFrame:
+    """Share of each origin's departures leaving at most ``tolerance`` minutes late."""
+    return on_time_share(load_flights(spark, data_dir), tolerance)
+
+
 def delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of delay per origin."""
     return origin_delay_quantiles(load_flights(spark, data_dir))
@@ -302,6 +318,12 @@ FROM flight_delays WHERE origin = 'KVR'
 
 OBJECT_STORE_SCAN_SQL = "SELECT * FROM flight_delays"
 
+ON_TIME_PERFORMANCE_BY_ORIGIN_SQL = """
+SELECT origin, COUNT(*) AS flights, COUNT(*) FILTER (WHERE delay <= 15) AS on_time,
+       COUNT(*) FILTER (WHERE delay <= 15) / COUNT(*) AS on_time_share
+FROM flight_delays WHERE delay IS NOT NULL GROUP BY origin
+"""
+
 
 # ---- model and graph ---------------------------------------------------------------
 

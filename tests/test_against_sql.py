@@ -45,6 +45,7 @@ CASES = [
     (flights.delay_stats_by_route, flights.DELAY_STATS_BY_ROUTE_SQL),
     (flights.top_delayed_routes, flights.TOP_DELAYED_ROUTES_SQL),
     (flights.flights_by_month, flights.FLIGHTS_BY_MONTH_SQL),
+    (flights.on_time_performance_by_origin, flights.ON_TIME_PERFORMANCE_BY_ORIGIN_SQL),
     (employees.current_salaries, employees.CURRENT_SALARIES_SQL),
     (employees.salary_stats_by_year, employees.SALARY_STATS_BY_YEAR_SQL),
     (employees.current_title_counts, employees.CURRENT_TITLE_COUNTS_SQL),
@@ -67,7 +68,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
-    "station_net_flow", "dispatches_by_hour",
+    "station_net_flow", "dispatches_by_hour", "on_time_performance_by_origin",
     "delay_stats_by_call_type", "dispatches_by_unit_type_year", "latest_reading_per_device",
     "sensor_averages_by_country", "delay_bands", "flights_by_month", "origin_date_window",
     "latest_salary_per_employee", "current_title_counts", "calls_stream_weekly_counts"}]

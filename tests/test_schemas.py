@@ -9,6 +9,8 @@ from campusflow.streaming import jobs as streams
 
 # Job, then its output as a DDL string.
 SCHEMAS = [
+    (flights.on_time_performance_by_origin,
+     'origin string, flights bigint, on_time bigint, on_time_share double'),
     (bikes.trips_by_destination,
      'to_station_name string, count bigint'),
     (bikes.trips_ingest_validated,
