@@ -154,8 +154,10 @@ def guarded_db_write(spark: SparkSession, conn: JdbcConnection, rows: DataFrame,
     else:
         raise RuntimeError(f"write to existing table {target} was not refused")
     after = read_table(spark, conn, target, None, None)
-    changed = (after.exceptAll(snapshot).limit(1).count()
-               + snapshot.exceptAll(after).limit(1).count())
+    # Equal row counts and an empty multiset difference in one direction
+    # prove the two tables hold the same rows; one comparison suffices.
+    changed = (after.count() != snapshot.count()
+               or not snapshot.exceptAll(after).isEmpty())
     if changed:
         raise RuntimeError(f"table {target} changed during a refused write")
     return after
