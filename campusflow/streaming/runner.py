@@ -56,7 +56,8 @@ def write_batch_updates(out_dir: str,
         if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
             state = current_result(batch.sparkSession, out_dir, keys, upto=batch_id)
             if state is not None:
-                state.write.mode("overwrite").parquet(
+                # The folder name carries the batch id.
+                state.drop(BATCH_COLUMN).write.mode("overwrite").parquet(
                     f"{out_dir}/snapshots/{BATCH_COLUMN}={batch_id}")
         if extra is not None:
             extra(batch, batch_id)
@@ -75,11 +76,10 @@ def run_until_caught_up(stream_writer, timeout_s: float | None = None):
     return query
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame | None:
-    """All rows written by ``write_batch_updates``; None before the first batch."""
+def read_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All rows written under ``out_dir`` by batch id; None before the first batch."""
     try:
-        reader = spark.read
-        return reader.parquet(out_dir)
+        return spark.read.parquet(out_dir)
     except AnalysisException:
         return None
 
