@@ -49,7 +49,7 @@ def employees_profile(spark: SparkSession, conn: JdbcConnection,
                       table: str = "employees", split: DbRead = DbRead()) -> DataFrame:
     """Columns and row count of a database table, one row per column.
 
-    The count is pushed into the database as one aggregate.
+    The count runs over the parallel range scan and fetches no columns.
     """
     df = read_table(spark, conn, table, split.partition_column, split.num_partitions)
     rows = df.count()
