@@ -151,3 +151,37 @@ def test_preview_is_reproducible(spark):
     first = [tuple(r) for r in preview(df, 5).collect()]
     assert first == [(0, 0), (0, 3), (0, 6), (0, 9), (0, 12)]
     assert [tuple(r) for r in preview(df, 5).collect()] == first
+
+
+def test_record_binding_widens_and_names_the_narrowing_field(spark):
+    from campusflow.sources.schemas import RecordBindingError, bind_record, struct_of
+    df = spark.createDataFrame([(1, "a", 2.5)], "ID INT, name STRING, score FLOAT")
+    bound = bind_record(df, struct_of("id BIGINT, name STRING, score DOUBLE"))
+    assert bound.schema.simpleString() == "struct<id:bigint,name:string,score:double>"
+    try:
+        bind_record(df, struct_of("id BIGINT, name BIGINT"))
+    except RecordBindingError as err:
+        assert err.field == "name"
+    else:
+        raise AssertionError("narrowing a string to bigint must fail")
+
+
+def test_object_store_options_for_each_identity():
+    from campusflow.sources.files import ObjectStoreAuth
+    anon = ObjectStoreAuth.anonymous(endpoint="http://store.example:9000", path_style=True)
+    assert anon.options()["fs.s3a.aws.credentials.provider"].endswith(
+        "AnonymousAWSCredentialsProvider")
+    assert anon.options()["fs.s3a.path.style.access"] == "true"
+    assert "fs.s3a.access.key" not in anon.options()
+    # Made-up key pair for the test.
+    keyed = ObjectStoreAuth.keys("AKIAEXAMPLE", "example-secret").options()
+    assert keyed["fs.s3a.aws.credentials.provider"].endswith("SimpleAWSCredentialsProvider")
+    assert keyed["fs.s3a.secret.key"] == "example-secret"
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_dir, capsys):
+    from campusflow.__main__ import data_folder_jobs, main
+    jobs = data_folder_jobs()
+    assert {"calls_by_week", "delay_bands", "station_pagerank"} <= set(jobs)
+    assert main(["calls_by_month", sf_dir, "year=2017", "--show", "3"]) == 0
+    assert "CallMonth" in capsys.readouterr().out
