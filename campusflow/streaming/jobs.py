@@ -57,17 +57,26 @@ def co2_running_totals(spark: SparkSession, folder: str, work_dir: str,
 def weekly_dispatch_counts(spark: SparkSession, folder: str, work_dir: str,
                            pattern: str | None = None, fmt: str = "parquet",
                            max_files_per_trigger: int | None = None,
-                           compact_every: int = 50) -> DataFrame:
+                           compact_every: int = 50,
+                           dedup_horizon: str | None = None) -> DataFrame:
     """Running count of distinct dispatches per year and ISO week.
 
     A ``RowID`` seen before -- in this batch or any earlier one -- is not
     counted again; the set of seen ids is operator state in the checkpoint.
+    That state grows with the number of dispatches.  With ``dedup_horizon``
+    (e.g. ``"30 days"``) an id is remembered only until the call date
+    watermark -- the latest call date seen minus the horizon -- passes it,
+    which bounds the state; a copy arriving later than that counts again.
     """
     calls = arriving_files(spark, folder, fmt, CALLS_DDL, pattern, max_files_per_trigger)
     parsed = parse_date("CallDate")
-    dated = (calls.select("RowID", parsed.alias("d"))
-             .where(F.col("d").isNotNull())
-             .dropDuplicates(["RowID"]))
+    dated = calls.select("RowID", parsed.alias("d")).where(F.col("d").isNotNull())
+    if dedup_horizon:
+        dated = (dated.withColumn("call_time", F.col("d").cast("timestamp"))
+                 .withWatermark("call_time", dedup_horizon)
+                 .dropDuplicatesWithinWatermark(["RowID"]))
+    else:
+        dated = dated.dropDuplicates(["RowID"])
     agg = (dated.groupBy(year_of("d").alias("CallYear"),
                          iso_week_of("d").alias("CallWeekInTheYear"))
            .agg(F.count(F.lit(1)).alias("count")))

@@ -129,3 +129,12 @@ def test_table_stored_as_folder_streams_whole(spark, sf_dir):
                                 "date STRING, delay INT, distance INT, origin STRING, "
                                 "destination STRING")
     assert single == (sf_dir, "flight_delays.parquet")
+
+
+def test_bounded_dedup_matches_exact_when_copies_arrive_in_time(spark, sf_dir):
+    calls = load_table(spark, sf_dir, "fire_calls")
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(calls, landing, "all")
+    got = jobs.weekly_dispatch_counts(spark, landing, work, dedup_horizon="3650 days")
+    expected = duck(sf_dir).execute(jobs.CALLS_STREAM_WEEKLY_COUNTS_SQL).fetchall()
+    assert as_bag(got.collect()) == as_bag(expected)
