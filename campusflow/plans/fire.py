@@ -254,12 +254,17 @@ def ingest_calls(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
 
     Fields that do not fit their type become NULL; exact copies collapse to
     one row per ``RowID``; ``CallDateParsed`` and ``CallYear`` are added.
-    The folder is replaced, so a rerun does not append.
+    The table is partitioned by ``CallYear``; the folder is replaced, so a
+    rerun does not append.
     """
     raw = read_csv(spark, csv_path, CALLS_DDL)
     clean = with_call_date(distinct_dispatches(raw))
-    write_parquet(clean, out_dir)
-    return read_parquet(spark, out_dir)
+    # One folder per call year, so later year filters read only that year.
+    # No shuffle by year: each task writes its own file into each year it holds.
+    write_parquet(clean, out_dir, partition_by=["CallYear"])
+    back = read_parquet(spark, out_dir)
+    return back.select(*[c for c in back.columns if c != "CallYear"],
+                       F.col("CallYear").cast("int").alias("CallYear"))
 
 
 def top_neighborhoods(calls: DataFrame, k: int = 10) -> DataFrame:
