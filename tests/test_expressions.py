@@ -185,3 +185,39 @@ def test_command_line_lists_and_runs_jobs(spark, sf_dir, capsys):
     assert {"calls_by_week", "delay_bands", "station_pagerank"} <= set(jobs)
     assert main(["calls_by_month", sf_dir, "year=2017", "--show", "3"]) == 0
     assert "CallMonth" in capsys.readouterr().out
+
+
+def test_zip_counts_span_years(spark):
+    rows = [("01/02/2016", "N1", 94100), ("05/06/2018", "N1", 94100), (None, "N1", 94100)]
+    calls = spark.createDataFrame(rows, "CallDate STRING, Neighborhood STRING, Zipcode INT")
+    assert [tuple(r) for r in fire.neighborhood_zip_counts(calls).collect()] == [
+        ("N1", 94100, 3)]
+
+
+def test_month_day_window_includes_both_ends(spark):
+    from campusflow.plans.flights import WINDOW_VIEW_SQL
+    rows = [(d, 10, 100, "KVR", "BLM") for d in
+            ("02282359", "03010000", "03152359", "03160000", "ab011200")]
+    spark.createDataFrame(rows, "date STRING, delay INT, distance INT, origin STRING, "
+                                "destination STRING").createOrReplaceTempView("window_rows")
+    got = spark.sql(WINDOW_VIEW_SQL, args={"table": "window_rows", "origin": "KVR",
+                                           "lo": 301, "hi": 315}).collect()
+    assert sorted(r["date"] for r in got) == ["03010000", "03152359"]
+
+
+def test_thresholds_are_strict(spark):
+    from campusflow.plans.flights import long_delays
+    readings = spark.createDataFrame([("a", 2), ("b", 3), ("c", None)],
+                                     "device_name STRING, battery_level BIGINT")
+    assert [r[0] for r in devices.low_battery(readings).collect()] == ["a"]
+    flights_df = spark.createDataFrame(
+        [("01010000", 121, "KVR", "BLM"), ("01010000", 120, "KVR", "BLM"),
+         ("01010000", None, "KVR", "BLM"), ("01010000", 500, "KVR", "XXX")],
+        "date STRING, delay INT, origin STRING, destination STRING")
+    assert [r["delay"] for r in long_delays(flights_df).collect()] == [121]
+
+
+def test_grouping_empty_input_gives_no_rows(spark):
+    empty = spark.createDataFrame([], "to_station_name STRING, gender STRING")
+    from campusflow.plans.bikes import destination_counts
+    assert destination_counts(empty).collect() == []
