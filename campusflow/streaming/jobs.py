@@ -162,7 +162,7 @@ def finalized_hourly_averages(spark: SparkSession, folder: str, work_dir: str,
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("path", table)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, spark=spark)
     try:
         return spark.read.parquet(table)
     except AnalysisException:

@@ -64,9 +64,33 @@ def write_batch_updates(out_dir: str,
     return handle
 
 
-def run_until_caught_up(stream_writer, timeout_s: float | None = None):
-    """Start a query that processes everything available, then stops."""
-    query = stream_writer.trigger(availableNow=True).start()
+def state_partitions_for(spark: SparkSession, requested: int | None = None) -> int:
+    """Partitions for a stream's operator state: the caller's, or twice the
+    cluster's default parallelism, so state spreads over every core without
+    hundreds of near-empty state stores on a small cluster."""
+    return requested or 2 * spark.sparkContext.defaultParallelism
+
+
+def run_until_caught_up(stream_writer, timeout_s: float | None = None,
+                        spark: SparkSession | None = None,
+                        state_partitions: int | None = None):
+    """Start a query that processes everything available, then stops.
+
+    A stateful query's state partitioning is fixed when it first starts (a
+    restart reuses the checkpointed value); with ``spark`` given, it is set
+    from ``state_partitions_for`` for the start, then the session setting
+    is restored.
+    """
+    if spark is None:
+        query = stream_writer.trigger(availableNow=True).start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions_for(spark, state_partitions)))
+        try:
+            query = stream_writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(key, previous)
     if timeout_s is None:
         query.awaitTermination()
     else:
@@ -119,13 +143,14 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
 def run_running_aggregate(aggregated: DataFrame, keys: Sequence[str], out_dir: str,
                           checkpoint_dir: str,
                           extra: Callable[[DataFrame, int], None] | None = None,
-                          compact_every: int = 50) -> DataFrame:
+                          compact_every: int = 50,
+                          state_partitions: int | None = None) -> DataFrame:
     """Run a streaming aggregate to the end of its input; return the current totals."""
+    spark = aggregated.sparkSession
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write_batch_updates(out_dir, extra, keys, compact_every)))
-    run_until_caught_up(writer)
-    spark = aggregated.sparkSession
+    run_until_caught_up(writer, spark=spark, state_partitions=state_partitions)
     result = current_result(spark, out_dir, keys)
     if result is None:
         return spark.createDataFrame([], aggregated.schema)
