@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # current values are shuffled to the edges instead.
 BROADCAST_EDGE_LIMIT = 2_000_000
 
+# Edges per shuffle partition in each PageRank step.
+EDGES_PER_PARTITION = 1_000_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
              max_iter: int = 300, block: int = 10) -> DataFrame:
@@ -59,16 +62,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
                                        F.col("node").alias("dst"),
                                        F.lit(0.0).alias("share")))
              .checkpoint())
-    if links.count() <= BROADCAST_EDGE_LIMIT:
+    edge_rows = links.count()
+    if edge_rows <= BROADCAST_EDGE_LIMIT:
         links = F.broadcast(links)
+    # Each step shuffles one row per edge; size that shuffle by the edge
+    # count, not by the session default, so a small graph does not pay for
+    # hundreds of near-empty partitions per step.
+    parts = max(1, min(4 * edges.sparkSession.sparkContext.defaultParallelism,
+                       -(-edge_rows // EDGES_PER_PARTITION)))
     teleport = (1.0 - damping) / n
     tol = tol if tol is not None else 1e-6 * teleport
 
     def step(x: DataFrame) -> DataFrame:
         return (x.join(links, x["node"] == links["src"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg((F.lit(teleport) + F.lit(damping)
-                      * F.sum(F.col("x") * F.col("share"))).alias("x")))
+                .select(F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("c"))
+                .repartition(parts, "node")
+                .groupBy("node")
+                .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x")))
 
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     done = 0
