@@ -180,3 +180,18 @@ def test_top_salaries_reach_both_sinks(spark, sf_dir):
     assert as_bag(in_db) == as_bag(ranked) == as_bag(in_csv)
     cols = describe_table(spark, conn, "aces").collect()
     assert [r["column_name"] for r in cols] == ["emp_no", "salary", "from_date", "to_date"]
+
+
+def test_title_filter_in_database_treats_quotes_as_text(spark):
+    conn = JdbcConnection.derby_in_memory(f"q{uuid.uuid4().hex[:10]}")
+    import datetime as dt
+    rows = [(1, "Chief O'Hara", dt.date(2000, 1, 1), dt.date(9999, 1, 1)),
+            (2, "Chief O", dt.date(2000, 1, 1), dt.date(2001, 1, 1)),
+            (3, "x' OR '1'='1", dt.date(2000, 1, 1), None)]
+    df = spark.createDataFrame(rows, "emp_no BIGINT, title STRING, from_date DATE, "
+                                     "to_date DATE")
+    write_table(df.where("to_date IS NOT NULL"), conn, "titles",
+                column_types=employees.TITLE_COLUMN_TYPES)
+    got = employees.title_status(spark, conn, title="Chief O'Hara").collect()
+    assert [(r["emp_no"], r["status"]) for r in got] == [(1, "current")]
+    assert employees.title_status(spark, conn, title="x' OR '1'='1").collect() == []
