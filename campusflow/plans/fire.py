@@ -10,6 +10,7 @@ count rows keep them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,11 +224,16 @@ def calls_partitioned_export(spark: SparkSession, data_dir: str, year: int = 201
     # and a year-keyed shuffle would hand it to one writer task.  Each input
     # task writes its own file into every year folder it touches.
     write_parquet(calls, out, partition_by=["CallYear"])
-    back = (spark.read.option("basePath", out)
-            .parquet(f"{out}/CallYear={year}"))
-    return back.select("CallNumber", "UnitID", "IncidentNumber", "CallType",
-                       "CallDate", "Neighborhood", "Zipcode", "RowID", "Delay",
-                       F.col("CallYear").cast("int").alias("CallYear"))
+    columns = ["CallNumber", "UnitID", "IncidentNumber", "CallType", "CallDate",
+               "Neighborhood", "Zipcode", "RowID", "Delay"]
+    try:
+        back = (spark.read.option("basePath", out)
+                .parquet(f"{out}/CallYear={year}"))
+    except AnalysisException:
+        # No call fell in that year, so it has no folder: an empty result.
+        back = (spark.read.schema(CALLS_DDL).parquet(out).limit(0)
+                .withColumn("CallYear", F.lit(year)))
+    return back.select(*columns, F.col("CallYear").cast("int").alias("CallYear"))
 
 
 NEIGHBORHOOD_RANKING_SQL = """

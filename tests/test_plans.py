@@ -55,3 +55,9 @@ def test_one_year_folder_is_read_alone(spark, sf_dir):
     assert df.count() == load_table(spark, sf_dir, "fire_calls").where(
         "try_to_date(CallDate, 'MM/dd/yyyy') >= DATE'2018-01-01' AND "
         "try_to_date(CallDate, 'MM/dd/yyyy') < DATE'2019-01-01'").count()
+
+
+def test_year_without_calls_gives_empty_result(spark, sf_dir):
+    df = fire.calls_partitioned_export(spark, sf_dir, year=1990)
+    assert df.count() == 0
+    assert df.columns[-1] == "CallYear" and len(df.columns) == 10
