@@ -268,7 +268,8 @@ def ingest_calls(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     # One folder per call year, so later year filters read only that year.
     # No shuffle by year: each task writes its own file into each year it holds.
     write_parquet(clean, out_dir, partition_by=["CallYear"])
-    back = read_parquet(spark, out_dir)
+    # The schema is given so that an input without rows reads back empty.
+    back = read_parquet(spark, out_dir, clean.schema)
     return back.select(*[c for c in back.columns if c != "CallYear"],
                        F.col("CallYear").cast("int").alias("CallYear"))
 

@@ -39,7 +39,7 @@ def ingest_readings(spark: SparkSession, folder: str, work_dir: str,
               .option("path", table)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
     run_until_caught_up(writer)
-    return spark.read.parquet(table)
+    return spark.read.schema(out.schema).parquet(table)
 
 
 def co2_running_totals(spark: SparkSession, folder: str, work_dir: str,

@@ -195,3 +195,14 @@ def test_title_filter_in_database_treats_quotes_as_text(spark):
     got = employees.title_status(spark, conn, title="Chief O'Hara").collect()
     assert [(r["emp_no"], r["status"]) for r in got] == [(1, "current")]
     assert employees.title_status(spark, conn, title="x' OR '1'='1").collect() == []
+
+
+def test_ingests_of_empty_inputs_return_empty_tables(spark, sf_dir):
+    from campusflow.streaming import jobs
+    src = os.path.join(scratch(), "calls")
+    write_csv(load_table(spark, sf_dir, "fire_calls").limit(0), src)
+    assert fire.ingest_calls(spark, src, os.path.join(scratch(), "out")).count() == 0
+    landing = scratch()
+    load_table(spark, sf_dir, "device_readings").limit(0).write.mode("append").json(landing)
+    table = jobs.ingest_readings(spark, landing, scratch())
+    assert table.count() == 0 and table.columns[-1] == "event_time"
