@@ -64,3 +64,13 @@ def positive_probability(prediction: DataFrame, column: str = "probability") ->
     """The probability of class index 1 from a classifier's output vector."""
     from pyspark.ml.functions import vector_to_array
     return vector_to_array(F.col(column))[1]
+
+
+def nothing_to_score(train: DataFrame, test: DataFrame) -> bool:
+    """True when there are no rows to score; raises when there are rows to
+    score but none to learn from (no prediction would be meaningful)."""
+    if test.isEmpty():
+        return True
+    if train.isEmpty():
+        raise ValueError("no training rows: cannot fit a model to score the held-out rows")
+    return False

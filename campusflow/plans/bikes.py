@@ -297,8 +297,8 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.classification import RandomForestClassifier
 
-    from campusflow.operators.learn import (feature_pipeline, positive_probability,
-                                            smoothed_rate, with_rate)
+    from campusflow.operators.learn import (feature_pipeline, nothing_to_score,
+                                            positive_probability, smoothed_rate, with_rate)
 
     trips = (load_trips(spark, data_dir)
              .where(F.col("usertype").isin("Subscriber", "Customer")).distinct())
@@ -317,6 +317,9 @@ def usertype_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = read_parquet(spark, saved)
     held_out = (F.col("trip_id") % 5) == 0
     train, test = feats.where(~held_out), feats.where(held_out)
+    if nothing_to_score(train, test):
+        return spark.createDataFrame(
+            [], "trip_id BIGINT, predicted_usertype STRING, probability DOUBLE")
     # A station's casual share pools the trips that start or end there.
     visits = (train.select(F.col("from_station_id").alias("station_id"), "label")
               .unionByName(train.select(F.col("to_station_id").alias("station_id"), "label")))

@@ -222,6 +222,10 @@ def device_location_clusters(spark: SparkSession, data_dir: str, k: int = 5,
               .agg(F.avg(F.cos(lat) * F.cos(lon)).alias("x"),
                    F.avg(F.cos(lat) * F.sin(lon)).alias("y"),
                    F.avg(F.sin(lat)).alias("z")))
+    if points.isEmpty():
+        return spark.createDataFrame(
+            [], "device_id BIGINT, latitude DOUBLE, longitude DOUBLE, cluster INT, "
+                "centre_latitude DOUBLE, centre_longitude DOUBLE")
     vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     centres = spark.createDataFrame(

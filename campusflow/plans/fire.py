@@ -391,7 +391,8 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.classification import NaiveBayes
 
-    from campusflow.operators.learn import feature_pipeline, positive_probability
+    from campusflow.operators.learn import (feature_pipeline, nothing_to_score,
+                                            positive_probability)
     from campusflow.operators.relational import min_row_by
 
     calls = load_table(spark, data_dir, "fire_calls")
@@ -407,6 +408,10 @@ def call_priority_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.col("IncidentNumber") % 5) == 0
     train = examples.where(~held_out & F.col("label").isNotNull()).persist()
     test = examples.where(held_out)
+    if nothing_to_score(train, test):
+        train.unpersist()
+        return spark.createDataFrame(
+            [], "IncidentNumber BIGINT, predicted_priority INT, probability_3 DOUBLE")
     model = feature_pipeline(list(PRIORITY_FEATURES), [], NaiveBayes(
         modelType="multinomial", smoothing=1.0)).fit(train)
     train.unpersist()

@@ -336,7 +336,7 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.ml.regression import LinearRegression
 
-    from campusflow.operators.learn import feature_pipeline
+    from campusflow.operators.learn import feature_pipeline, nothing_to_score
 
     flights = load_flights(spark, data_dir).where(F.col("delay").isNotNull()).distinct()
     feats = flights.select(
@@ -353,6 +353,11 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = read_parquet(spark, saved)
     held_out = F.coalesce(F.col("day") >= 25, F.lit(False))
     train, test = feats.where(~held_out).persist(), feats.where(held_out)
+    if nothing_to_score(train, test):
+        train.unpersist()
+        return spark.createDataFrame(
+            [], "date STRING, origin STRING, destination STRING, delay INT, "
+                "predicted_delay DOUBLE")
     model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
                              LinearRegression(regParam=0.01, elasticNetParam=0.0,
                                               solver="normal")
