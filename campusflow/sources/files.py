@@ -44,7 +44,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema,
     becomes NULL instead of failing the load; ``FAILFAST`` and
     ``DROPMALFORMED`` are passed through.  With ``keep_empty_strings`` an
     unquoted empty field is NULL and a quoted one (``""``) an empty string,
-    which is how ``write_csv`` stores them.
+    which is how ``write_csv`` stores them.  Records are split at line
+    breaks so that one file can be read by many tasks; pass
+    ``multiLine=True`` for sources whose quoted fields contain line breaks
+    (each file is then read by a single task).
     """
     reader = spark.read.schema(schema).options(header=True, mode=mode, enforceSchema=True)
     if keep_empty_strings:
