@@ -206,3 +206,13 @@ def test_ingests_of_empty_inputs_return_empty_tables(spark, sf_dir):
     load_table(spark, sf_dir, "device_readings").limit(0).write.mode("append").json(landing)
     table = jobs.ingest_readings(spark, landing, scratch())
     assert table.count() == 0 and table.columns[-1] == "event_time"
+
+
+def test_external_table_at_relative_path_lands_where_asked(spark, monkeypatch):
+    from campusflow.sources.catalog import save_external_table
+    base = scratch()
+    monkeypatch.chdir(base)
+    df = spark.createDataFrame([(1, "a")], "id INT, v STRING")
+    name = save_external_table(df, f"rel_{uuid.uuid4().hex[:8]}", "exported/rel")
+    assert os.path.isdir(os.path.join(base, "exported", "rel"))
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
