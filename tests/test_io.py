@@ -216,3 +216,16 @@ def test_external_table_at_relative_path_lands_where_asked(spark, monkeypatch):
     name = save_external_table(df, f"rel_{uuid.uuid4().hex[:8]}", "exported/rel")
     assert os.path.isdir(os.path.join(base, "exported", "rel"))
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
+
+
+def test_jobs_run_on_raw_csv_and_json_tables(spark, sf_dir):
+    raw = scratch()
+    write_csv(load_table(spark, sf_dir, "flight_delays"), os.path.join(raw, "flight_delays.csv"))
+    write_json(load_table(spark, sf_dir, "device_readings"),
+               os.path.join(raw, "device_readings.json"))
+    assert (as_bag(flights.delay_bands(spark, raw).collect())
+            == as_bag(flights.delay_bands(spark, sf_dir).collect()))
+    assert (as_bag(devices.co2_by_country(spark, raw).collect())
+            == as_bag(devices.co2_by_country(spark, sf_dir).collect()))
+    with pytest.raises(Exception):
+        load_table(spark, raw, "fire_calls")
