@@ -229,3 +229,10 @@ def test_jobs_run_on_raw_csv_and_json_tables(spark, sf_dir):
             == as_bag(devices.co2_by_country(spark, sf_dir).collect()))
     with pytest.raises(Exception):
         load_table(spark, raw, "fire_calls")
+
+
+def test_database_read_split_on_a_date_column(spark, sf_dir):
+    conn = _titles_db(spark, sf_dir)
+    df = read_table(spark, conn, "salaries", "from_date", 4)
+    assert df.rdd.getNumPartitions() == 4
+    assert as_bag(df.collect()) == as_bag(load_table(spark, sf_dir, "salaries").collect())
