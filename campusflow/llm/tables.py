@@ -26,6 +26,11 @@ def save_step(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Save every row as ``doc``, with its text and a number of its own, ``row``."""
+    return save_step(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes, in lowercase hex."""
     return F.sha2(text.cast("binary"), 256)
