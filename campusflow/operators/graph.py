@@ -22,12 +22,9 @@ log = logging.getLogger(__name__)
 # current values are shuffled to the edges instead.
 BROADCAST_EDGE_LIMIT = 2_000_000
 
-# Edges per shuffle partition in each PageRank step.
-EDGES_PER_PARTITION = 1_000_000
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
-             max_iter: int = 300, block: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+             max_iter: int = 1000, block: int = 10) -> DataFrame:
     """PageRank of a weighted directed graph given as ``(src, dst, weight)`` rows.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
@@ -42,13 +39,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
     inside one Spark job, each a join with the edge list and one
     aggregation; the block's result is checkpointed to the shared folder
     (bounding the lineage and surviving executor loss).  Iteration stops
-    when the L1 change of one step, relative to the total, is below ``tol``;
-    the remaining relative error is then at most ``tol * d / (1 - d)``.  After
-    each block one extrapolation step jumps along the slowest-decaying
-    error mode (never changing the fixed point), which roughly halves the
-    steps on slowly mixing graphs.  The
-    default ``tol`` (a millionth of the smallest possible rank) keeps every
-    rank far within 1e-4 relative.  Returns ``node, rank`` summing to 1.
+    when no node's rank changes by more than the share ``tol`` in one step; the
+    remaining relative error is then about ``tol * d / (1 - d)`` at most.
+    Raises ``RuntimeError`` if ``max_iter`` steps do not get there.  Returns
+    ``node, rank`` summing to 1.
     """
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -65,58 +59,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float | None = None,
                                        F.col("node").alias("dst"),
                                        F.lit(0.0).alias("share")))
              .checkpoint())
-    edge_rows = links.count()
-    if edge_rows <= BROADCAST_EDGE_LIMIT:
+    if links.count() <= BROADCAST_EDGE_LIMIT:
         links = F.broadcast(links)
-    # Each step shuffles one row per edge; size that shuffle by the edge
-    # count, not by the session default, so a small graph does not pay for
-    # hundreds of near-empty partitions per step.
-    parts = max(1, min(4 * edges.sparkSession.sparkContext.defaultParallelism,
-                       -(-edge_rows // EDGES_PER_PARTITION)))
     teleport = (1.0 - damping) / n
-    tol = tol if tol is not None else 1e-6 * teleport
 
     def step(x: DataFrame) -> DataFrame:
         return (x.join(links, x["node"] == links["src"])
                 .select(F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("c"))
-                .repartition(parts, "node")
                 .groupBy("node")
                 .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x")))
 
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    done = 0
-    last_change = None
-    while done < max_iter:
+    done, change = 0, float("inf")
+    while change > tol:
+        if done >= max_iter:
+            raise RuntimeError(f"ranks still change by {change:.3g} after {done} steps")
         prev = x
         for _ in range(block - 1):
             prev = step(prev)
         prev = prev.persist()
         x = step(prev).checkpoint()
         done += block
-        stats = (x.alias("c").join(prev.alias("p"), "node")
-                 .agg(F.sum(F.abs(F.col("c.x") - F.col("p.x"))).alias("delta"),
-                      F.sum("c.x").alias("total"))
-                 .first())
-        change = stats["delta"] / stats["total"]
-        log.info("pagerank after %d steps: relative L1 change %.3g", done, change)
-        if change < tol:
-            prev.unpersist()
-            break
-        # The error decays geometrically along the slowest mode; measured
-        # over the last block, its rate r lets one jump skip most of it:
-        # x* ~ x + (x - x_prev) * r / (1 - r).  The iteration contracts to
-        # the same fixed point from any start, and the stopping test above
-        # still bounds the final error, so the jump only saves steps.
-        if last_change and change > 0:
-            rate = (change / last_change) ** (1.0 / block)
-            if 0.0 < rate < 0.99:
-                factor = rate / (1.0 - rate)
-                x = (x.alias("c").join(prev.alias("p"), "node")
-                     .select("node", (F.col("c.x") + F.lit(factor)
-                                      * (F.col("c.x") - F.col("p.x"))).alias("x"))
-                     .checkpoint())
+        change = (x.alias("c").join(prev.alias("p"), "node")
+                  .agg(F.max(F.abs(F.col("c.x") - F.col("p.x")) / F.col("c.x"))).first()[0])
         prev.unpersist()
-        last_change = change
+        log.info("pagerank after %d steps: largest relative change %.3g", done, change)
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 

@@ -83,11 +83,16 @@ def top_salaries_export(spark: SparkSession, conn: JdbcConnection, csv_dir: str,
 def title_holders(spark: SparkSession, conn: JdbcConnection,
                   title: str = "Senior Engineer", table: str = "titles",
                   split: DbRead = DbRead()) -> DataFrame:
-    """Rows of one title, filtered inside the database."""
+    """Rows of exactly one title.
+
+    The database filters first.  Many databases ignore trailing spaces or case
+    when they compare, so the title's bytes are compared again here.
+    """
     cols = ", ".join(quote_column(c) for c in ("emp_no", "title", "from_date", "to_date"))
     sql = (f"SELECT {cols} FROM {table} "
            f"WHERE {quote_column('title')} = {sql_string_literal(title)}")
-    return read_query(spark, conn, sql, split.partition_column, split.num_partitions)
+    held = read_query(spark, conn, sql, split.partition_column, split.num_partitions)
+    return held.where(F.col("title").cast("binary") == F.lit(title).cast("binary"))
 
 
 def label_status(titles: DataFrame, open_end: str = OPEN_END) -> DataFrame:

@@ -54,23 +54,13 @@ def long_delays_sql(spark: SparkSession, view: str, origin: str = "KVR",
 
 
 def banded(flights: DataFrame, gap_free: bool = False) -> DataFrame:
-    """Every flight with its delay band, by origin then delay descending."""
-    return (flights.select("delay", "origin", "destination",
-                           delay_band("delay", gap_free=gap_free).alias("Flight_Delays"))
-            .orderBy(F.asc("origin"), F.desc("delay")))
+    """Every flight with its delay band, by origin then delay descending.
 
-
-DELAY_BANDS_SQL_SPARK = """
-SELECT delay, origin, destination,
-       CASE WHEN delay > 360 THEN 'Very Long Delays'
-            WHEN delay > 120 AND delay < 360 THEN 'Long Delays'
-            WHEN delay > 60 AND delay < 120 THEN 'Short Delays'
-            WHEN delay > 0 AND delay < 60 THEN 'Tolerable Delays'
-            WHEN delay = 0 THEN 'No Delays'
-            ELSE 'Early' END AS Flight_Delays
-FROM IDENTIFIER(:view)
-ORDER BY origin, delay DESC
-"""
+    Further sort keys let a very common origin and delay spread over tasks.
+    """
+    return (flights.orderBy(F.asc("origin"), F.desc("delay"), "destination", "date")
+            .select("delay", "origin", "destination",
+                    delay_band("delay", gap_free=gap_free).alias("Flight_Delays")))
 
 
 def route_stats(flights: DataFrame) -> DataFrame:
@@ -360,7 +350,7 @@ def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                 "predicted_delay DOUBLE")
     model = feature_pipeline(["origin", "destination", "month", "hour"], ["distance_d"],
                              LinearRegression(regParam=0.01, elasticNetParam=0.0,
-                                              solver="normal")
+                                              solver="auto")
                              ).fit(train)
     train.unpersist()
     return model.transform(test).select(

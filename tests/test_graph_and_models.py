@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+import pytest
+
 from campusflow.operators.graph import pagerank, shortest_hops
 from campusflow.plans import bikes, fire, flights
 from campusflow.sources.tables import load_table
@@ -37,6 +39,18 @@ def test_pagerank_matches_power_iteration_with_dangling_and_loops(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+@pytest.mark.parametrize("damping", [0.85, 0.95])
+def test_pagerank_of_networks_that_alternate_between_two_groups(spark, damping):
+    star = [(0, i) for i in range(1, 30)] + [(i, 0) for i in range(1, 30)]
+    df = spark.createDataFrame([(a, b, 1.0) for a, b in star], "src long, dst long, weight double")
+    got = {r["node"]: r["rank"] for r in pagerank(df, damping).collect()}
+    hub = (1 + 29 * damping) / (30 * (1 + damping))
+    assert got[0] == pytest.approx(hub, rel=1e-4)
+    assert got[7] == pytest.approx((1 - hub) / 29, rel=1e-4)
+    with pytest.raises(RuntimeError, match="after 10 steps"):
+        pagerank(df, damping, max_iter=10)
+
+
 def test_station_pagerank_on_trips(spark, sf_dir):
     trips = pd.read_parquet(f"{sf_dir}/bike_trips.parquet")
     exact = _exact_pagerank(list(zip(trips.from_station_id, trips.to_station_id)))
