@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # current values are shuffled to the edges instead.
 BROADCAST_EDGE_LIMIT = 2_000_000
 
+# Edges per shuffle partition in each PageRank step.
+EDGES_PER_PARTITION = 1_000_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_iter: int = 1000, block: int = 10) -> DataFrame:
@@ -59,13 +62,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
                                        F.col("node").alias("dst"),
                                        F.lit(0.0).alias("share")))
              .checkpoint())
-    if links.count() <= BROADCAST_EDGE_LIMIT:
+    edge_rows = links.count()
+    if edge_rows <= BROADCAST_EDGE_LIMIT:
         links = F.broadcast(links)
+    # A small graph does not pay for hundreds of near-empty partitions per step.
+    parts = max(1, -(-edge_rows // EDGES_PER_PARTITION))
     teleport = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
         return (x.join(links, x["node"] == links["src"])
                 .select(F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("c"))
+                .repartition(parts, "node")
                 .groupBy("node")
                 .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x")))
 
