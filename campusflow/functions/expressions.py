@@ -158,6 +158,17 @@ def delay_band(delay: ColumnLike, edges: Sequence[int] = (0, 60, 120, 360),
     return first_match(branches, DELAY_BAND_LABELS[5])
 
 
+def delay_band_sql(delay: str = "delay", edges: Sequence[int] = (0, 60, 120, 360)) -> str:
+    """``delay_band`` with strict bounds, as the text of an SQL expression."""
+    lower = list(reversed(edges))
+    tests = [f"{delay} > {lower[0]}"]
+    tests += [f"{delay} > {lo} AND {delay} < {hi}" for hi, lo in zip(lower, lower[1:])]
+    tests.append(f"{delay} = {edges[0]}")
+    branches = " ".join(f"WHEN {test} THEN {label!r}"
+                        for test, label in zip(tests, DELAY_BAND_LABELS))
+    return f"CASE {branches} ELSE {DELAY_BAND_LABELS[-1]!r} END"
+
+
 def equals_date(date: ColumnLike, iso_text: str) -> Column:
     """Compare a date column with an ISO date given as text (a typed literal)."""
     return _col(date) == F.lit(iso_text).cast("date")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.expressions import first_match, parse_local_minute, trim_whitespace
@@ -173,6 +173,64 @@ def net_flows(trips: DataFrame) -> DataFrame:
     return both.withColumn("net_gain", F.col("arrivals") - F.col("departures"))
 
 
+def timed_trips(trips: DataFrame) -> DataFrame:
+    """Trips whose start and stop times parse, copies once: bike, stations and times.
+
+    The rows are dealt by bike before copies collapse, so that work per bike
+    needs no further shuffle.
+    """
+    return (trips.select("bikeid", "trip_id", "from_station_id", "to_station_id",
+                         parse_local_minute("starttime").alias("start_ts"),
+                         parse_local_minute("stoptime").alias("stop_ts"))
+            .where(F.col("start_ts").isNotNull() & F.col("stop_ts").isNotNull())
+            .repartition("bikeid").distinct())
+
+
+def relocations(trips: DataFrame) -> DataFrame:
+    """Station pairs between which bikes were moved without being ridden.
+
+    A bike makes one trip at a time, so a bike's share of the window sort is
+    bounded by the time it has been in service.
+    """
+    in_order = Window.partitionBy("bikeid").orderBy("start_ts", "stop_ts", "trip_id")
+    moved = (timed_trips(trips)
+             .select("bikeid", F.lag("to_station_id").over(in_order).alias("moved_from"),
+                     F.col("from_station_id").alias("moved_to"))
+             .where(F.col("moved_from") != F.col("moved_to")))
+    per_bike = moved.groupBy("moved_from", "moved_to", "bikeid").agg(F.count(F.lit(1)).alias("n"))
+    return (per_bike.groupBy("moved_from", "moved_to")
+            .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes")))
+
+
+def daily_peaks(trips: DataFrame) -> DataFrame:
+    """Per day, the most trips under way in one minute, and the first such minute.
+
+    Each trip adds one at its first minute of a day and takes one off at the
+    minute it ends.  These changes are summed per minute first, so the running
+    total of a day sorts at most 1440 rows, however many trips there are.
+    """
+    ridden = (trips.select("trip_id", parse_local_minute("starttime").alias("start_ts"),
+                           parse_local_minute("stoptime").alias("stop_ts"))
+              .where(F.col("stop_ts") > F.col("start_ts")).distinct())
+    last_day = F.to_date(F.col("stop_ts") - F.expr("INTERVAL 1 MINUTE"))
+    per_day = ridden.select(
+        "start_ts", "stop_ts",
+        F.explode(F.sequence(F.to_date("start_ts"), last_day)).alias("day"))
+    begins = F.struct(F.greatest("start_ts", F.col("day").cast("timestamp_ntz")).alias("minute"),
+                      F.lit(1).alias("change"))
+    ends = F.struct(F.col("stop_ts").alias("minute"), F.lit(-1).alias("change"))
+    changes = (per_day.select("day", F.explode(F.array(begins, ends)).alias("c"))
+               .where(F.to_date("c.minute") == F.col("day"))
+               .groupBy("day", F.col("c.minute").alias("minute"))
+               .agg(F.sum("c.change").alias("change")))
+    so_far = Window.partitionBy("day").orderBy("minute")
+    under_way = changes.select("day", "minute", F.sum("change").over(so_far).alias("trips"))
+    return (under_way.groupBy("day")
+            .agg(F.min(F.struct((-F.col("trips")).alias("less"), "minute")).alias("peak"))
+            .select("day", (-F.col("peak.less")).alias("peak_trips"),
+                    F.col("peak.minute").alias("peak_at")))
+
+
 # ---- jobs over a data folder ---------------------------------------------------
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +273,16 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_flows(load_trips(spark, data_dir))
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where bikes were moved between trips, for the crews that rebalance stations."""
+    return relocations(load_trips(spark, data_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest number of trips under way at once per day, to size the fleet."""
+    return daily_peaks(load_trips(spark, data_dir))
+
+
 def trips_ingest_validated(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Validate and load the trips; return the valid table."""
@@ -231,6 +299,29 @@ GROUP BY to_station_name
 
 _START_TS = "try_strptime(starttime, '%-m/%-d/%Y %-H:%M')"
 
+_STOP_TS = "try_strptime(stoptime, '%-m/%-d/%Y %-H:%M')"
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH trips AS (SELECT DISTINCT trip_id, bikeid, from_station_id, to_station_id,
+                      {_START_TS} AS s, {_STOP_TS} AS e
+               FROM bike_trips WHERE {_START_TS} IS NOT NULL AND {_STOP_TS} IS NOT NULL),
+     steps AS (SELECT bikeid, from_station_id AS moved_to,
+                      lag(to_station_id) OVER (PARTITION BY bikeid ORDER BY s, e, trip_id) AS moved_from
+               FROM trips)
+SELECT moved_from, moved_to, COUNT(*) AS moves, COUNT(DISTINCT bikeid) AS bikes
+FROM steps WHERE moved_from <> moved_to GROUP BY moved_from, moved_to
+"""
+
+# Counts every minute of every trip, where the job only looks at changes.
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS (SELECT DISTINCT trip_id, {_START_TS} AS s, {_STOP_TS} AS e FROM bike_trips),
+     minutes AS (SELECT unnest(generate_series(s, e - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS m
+                 FROM trips WHERE e > s),
+     loads AS (SELECT CAST(m AS DATE) AS day, m, COUNT(*) AS n FROM minutes GROUP BY m),
+     peaks AS (SELECT day, MAX(n) AS n FROM loads GROUP BY day)
+SELECT day, n AS peak_trips, MIN(m) AS peak_at FROM loads JOIN peaks USING (day, n) GROUP BY day, n
+"""
+
 TRIPS_BY_HOUR_SQL = f"""
 SELECT CAST(hour({_START_TS}) AS INTEGER) AS hour, usertype, COUNT(*) AS trips,
        AVG(tripduration) AS avg_duration

@@ -7,7 +7,7 @@ milliseconds), never its position in the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.expressions import epoch_millis_to_instant
@@ -92,6 +92,30 @@ def offending_countries(readings: DataFrame, threshold: float = 1200) -> DataFra
 
 # ---- jobs over a data folder ---------------------------------------------------
 
+HOUR_MS = 3_600_000
+
+
+def silences(readings: DataFrame, min_hours: float = 120) -> DataFrame:
+    """Stretches longer than ``min_hours`` in which a device sent nothing.
+
+    Time is cut into slots of ``min_hours``.  No silence fits between two
+    readings of one slot, so the first and last reading per device and slot
+    are enough; a device with very many readings is reduced before the shuffle.
+    The stretch after a device's last reading runs to the latest reading of all.
+    """
+    slot_ms = max(1, int(min_hours * HOUR_MS))
+    slots = (readings.groupBy("device_id", F.floor(F.col("timestamp") / slot_ms).alias("slot"))
+             .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    in_order = Window.partitionBy("device_id").orderBy("slot")
+    until = F.coalesce("next", readings.agg(F.max("timestamp")).scalar())
+    hours = (until - F.col("last")) / F.lit(float(HOUR_MS))
+    return (slots.select("device_id", "last", F.lead("first").over(in_order).alias("next"))
+            .select("device_id", epoch_millis_to_instant("last").alias("silent_from"),
+                    epoch_millis_to_instant("next").alias("silent_until"),
+                    hours.alias("silent_hours"))
+            .where(F.col("silent_hours") > F.lit(float(min_hours))))
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "device_readings")
 
@@ -137,6 +161,11 @@ def co2_offending_countries(spark: SparkSession, data_dir: str,
     return offending_countries(load_readings(spark, data_dir), threshold)
 
 
+def device_silences(spark: SparkSession, data_dir: str, min_hours: float = 120) -> DataFrame:
+    """Long silences per device, to spot failing devices and lost connections."""
+    return silences(load_readings(spark, data_dir), min_hours)
+
+
 def ingest_json_readings(spark: SparkSession, json_path: str) -> DataFrame:
     """Read readings from JSON Lines with inferred types, bound to the record.
 
@@ -148,6 +177,17 @@ def ingest_json_readings(spark: SparkSession, json_path: str) -> DataFrame:
 
 # ---- expected results as SQL, over a view named device_readings ---------------------------
 
+DEVICE_SILENCES_SQL = """
+WITH steps AS (SELECT device_id, timestamp AS t,
+                      lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS next
+               FROM (SELECT DISTINCT device_id, timestamp FROM device_readings)),
+     gaps AS (SELECT *, (coalesce(next, (SELECT MAX(timestamp) FROM device_readings)) - t) / 3600000.0 AS hours
+              FROM steps)
+SELECT device_id, make_timestamp(t * 1000) AS silent_from, make_timestamp(next * 1000) AS silent_until,
+       CAST(hours AS DOUBLE) AS silent_hours
+FROM gaps WHERE hours > 120
+"""
+
 LOW_BATTERY_DEVICES_SQL = """
 SELECT device_name, battery_level FROM device_readings WHERE battery_level < 3
 """

@@ -80,6 +80,39 @@ def top_salaries_export(spark: SparkSession, conn: JdbcConnection, csv_dir: str,
     return ranked.orderBy(F.desc("salary"), F.asc("emp_no"), F.asc("from_date"))
 
 
+DB_TABLES = ("employees", "salaries", "titles")
+
+
+def employee_db_offload(spark: SparkSession, conn: JdbcConnection, out_dir: str,
+                        split: DbRead = DbRead()) -> DataFrame:
+    """Copy the employee database to Parquet and account for every row.
+
+    Each table goes to ``out_dir/<table>``; salary and title rows whose
+    ``emp_no`` is no employee's go to ``out_dir/quarantine/<table>``.  A rerun
+    replaces both.  Every table is read from the database once, into a scratch
+    copy, so that a change during the run can't lose or repeat a row.  Returns
+    the rows read, written and rejected per table, counted in what was stored.
+    """
+    scratch = run_dir(spark, "employee-db")
+    copies = {}
+    for name in DB_TABLES:
+        write_parquet(read_table(spark, conn, name, split.partition_column, split.num_partitions),
+                      f"{scratch}/{name}")
+        copies[name] = read_parquet(spark, f"{scratch}/{name}")
+    known = copies["employees"].select("emp_no")
+    report = []
+    for name, copy in copies.items():
+        kept, rejected = (copy, copy.limit(0)) if name == "employees" else (
+            copy.join(known, "emp_no", "left_semi"), copy.join(known, "emp_no", "left_anti"))
+        stored = []
+        for rows, folder in ((kept, f"{out_dir}/{name}"), (rejected, f"{out_dir}/quarantine/{name}")):
+            write_parquet(rows, folder)
+            stored.append(read_parquet(spark, folder, copy.schema).count())
+        report.append((name, copy.count(), *stored))
+    return spark.createDataFrame(
+        report, "table_name STRING, rows_read BIGINT, rows_written BIGINT, rows_rejected BIGINT")
+
+
 def title_holders(spark: SparkSession, conn: JdbcConnection,
                   title: str = "Senior Engineer", table: str = "titles",
                   split: DbRead = DbRead()) -> DataFrame:
@@ -88,9 +121,9 @@ def title_holders(spark: SparkSession, conn: JdbcConnection,
     The database filters first.  Many databases ignore trailing spaces or case
     when they compare, so the title's bytes are compared again here.
     """
-    cols = ", ".join(quote_column(c) for c in ("emp_no", "title", "from_date", "to_date"))
+    cols = ", ".join(quote_column(spark, conn, c) for c in ("emp_no", "title", "from_date", "to_date"))
     sql = (f"SELECT {cols} FROM {table} "
-           f"WHERE {quote_column('title')} = {sql_string_literal(title)}")
+           f"WHERE {quote_column(spark, conn, 'title')} = {sql_string_literal(title)}")
     held = read_query(spark, conn, sql, split.partition_column, split.num_partitions)
     return held.where(F.col("title").cast("binary") == F.lit(title).cast("binary"))
 
@@ -103,16 +136,16 @@ def label_status(titles: DataFrame, open_end: str = OPEN_END) -> DataFrame:
 
 def title_status(spark: SparkSession, conn: JdbcConnection,
                  title: str = "Senior Engineer", open_end: str = OPEN_END,
-                 table: str = "titles") -> DataFrame:
+                 table: str = "titles", split: DbRead = DbRead()) -> DataFrame:
     """Holders of one title, each spell labelled current or left."""
-    return label_status(title_holders(spark, conn, title, table), open_end)
+    return label_status(title_holders(spark, conn, title, table, split), open_end)
 
 
 def title_status_counts(spark: SparkSession, conn: JdbcConnection,
                         title: str = "Senior Engineer", open_end: str = OPEN_END,
-                        table: str = "titles") -> DataFrame:
+                        table: str = "titles", split: DbRead = DbRead()) -> DataFrame:
     """Number of spells per status for one title."""
-    return title_status(spark, conn, title, open_end, table).groupBy("status").count()
+    return title_status(spark, conn, title, open_end, table, split).groupBy("status").count()
 
 
 LEAVER_TABLES = ("left_table", "left_tempview", "left_df")
@@ -120,7 +153,8 @@ LEAVER_TABLES = ("left_table", "left_tempview", "left_df")
 
 def publish_leavers(spark: SparkSession, conn: JdbcConnection, table_path: str,
                     title: str = "Senior Engineer", open_end: str = OPEN_END,
-                    table: str = "titles", database: str = "campusflow") -> DataFrame:
+                    table: str = "titles", database: str = "campusflow",
+                    split: DbRead = DbRead()) -> DataFrame:
     """Publish the ``left`` spells through a saved table, a view and a frame.
 
     The rows go to an external table stored at ``table_path``; the saved
@@ -128,7 +162,7 @@ def publish_leavers(spark: SparkSession, conn: JdbcConnection, table_path: str,
     the database (tables ``left_table``, ``left_tempview``, ``left_df``),
     replacing earlier tables.  Returns the published rows.
     """
-    leavers = (title_status(spark, conn, title, open_end, table)
+    leavers = (title_status(spark, conn, title, open_end, table, split)
                .where(F.col("status") == "left").drop("status"))
     saved = save_external_table(leavers, unique_name("leavers"), table_path, database)
     frame = spark.table(saved)
@@ -180,6 +214,29 @@ def in_force(df: DataFrame, open_end: str = OPEN_END) -> DataFrame:
     return df.where(equals_date("to_date", open_end))
 
 
+def pay_with_titles(salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each salary row with every title held during at least one of its days.
+
+    Periods leave out their end date; a title without one has not ended.
+    Salary rows without a title keep their own dates.
+    """
+    pay = salaries.select("emp_no", F.col("from_date").alias("salary_from"), "salary",
+                          F.col("to_date").alias("salary_to"))
+    held = titles.select(F.col("emp_no").alias("holder"), "title",
+                         F.col("from_date").alias("title_from"), F.col("to_date").alias("title_to"))
+    # greatest and least skip NULLs, which is right for open ends and missing titles.
+    start, end = F.greatest("salary_from", "title_from"), F.least("salary_to", "title_to")
+    return (pay.join(held, (F.col("emp_no") == F.col("holder")) & (start < end), "left")
+            .select("emp_no", "salary_from", "title", "title_from", "salary",
+                    start.alias("valid_from"), end.alias("valid_to")))
+
+
+def pay_history_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who earned what in which job and when."""
+    return pay_with_titles(load_table(spark, data_dir, "salaries"),
+                           load_table(spark, data_dir, "titles"))
+
+
 def current_salaries(spark: SparkSession, data_dir: str, open_end: str = OPEN_END) -> DataFrame:
     """Salary rows still in force."""
     return in_force(load_table(spark, data_dir, "salaries"), open_end).select(
@@ -241,6 +298,26 @@ def salary_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- expected results as SQL, over views employees, salaries, titles ------------------------
 
+PAY_HISTORY_WITH_TITLES_SQL = """
+SELECT s.emp_no, s.from_date AS salary_from, t.title, t.from_date AS title_from, s.salary,
+       CASE WHEN t.from_date > s.from_date THEN t.from_date ELSE s.from_date END AS valid_from,
+       CASE WHEN t.to_date < s.to_date THEN t.to_date ELSE s.to_date END AS valid_to
+FROM salaries s LEFT JOIN titles t
+  ON t.emp_no = s.emp_no AND s.from_date < s.to_date AND t.from_date < s.to_date
+ AND (t.to_date IS NULL OR (s.from_date < t.to_date AND t.from_date < t.to_date))
+"""
+
+EMPLOYEE_DB_OFFLOAD_SQL = """
+SELECT 'employees' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written, 0 AS rows_rejected
+FROM employees
+UNION ALL
+SELECT 'salaries', COUNT(*), COUNT(e.emp_no), COUNT(*) - COUNT(e.emp_no)
+FROM salaries LEFT JOIN employees e USING (emp_no)
+UNION ALL
+SELECT 'titles', COUNT(*), COUNT(e.emp_no), COUNT(*) - COUNT(e.emp_no)
+FROM titles LEFT JOIN employees e USING (emp_no)
+"""
+
 EMPLOYEES_PROFILE_SQL = """
 SELECT position, column_name, data_type, (SELECT COUNT(*) FROM employees) AS row_count
 FROM (VALUES (1, 'emp_no', 'bigint'), (2, 'birth_date', 'date'),

@@ -274,10 +274,30 @@ def ingest_calls(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
                        F.col("CallYear").cast("int").alias("CallYear"))
 
 
-def top_neighborhoods(calls: DataFrame, k: int = 10) -> DataFrame:
-    """DataFrame form of the neighbourhood ranking (NULL first among ties)."""
-    counts = calls.groupBy("Neighborhood").agg(F.count(F.lit(1)).alias("NumberOfCalls"))
-    return top_k(counts, k, [F.desc("NumberOfCalls"), F.asc_nulls_first("Neighborhood")])
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs, blank texts and different values, in one scan.
+
+    Different values are estimated with mergeable sketches: exact for small
+    numbers, else within about 1%.
+    """
+    profiles = []
+    for i, field in enumerate(table.schema.fields):
+        c = F.col(f"`{field.name}`")
+        kind = field.dataType.simpleString()
+        blank = c.rlike(r"^[ \t\r\n]*$") if kind == "string" else F.lit(False)
+        # Sketches skip empty text, hence the leading mark.
+        values = F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), 14)
+        profiles.append(F.struct(
+            F.lit(i + 1).alias("position"), F.lit(field.name).alias("column_name"),
+            F.lit(kind).alias("data_type"), F.count(F.lit(1)).alias("row_count"),
+            F.count_if(c.isNull()).alias("nulls"), F.count_if(blank).alias("blanks"),
+            F.hll_sketch_estimate(values).alias("distinct_values")))
+    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def calls_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, blanks and number of spellings per column of the raw dispatches."""
+    return column_profile(load_table(spark, data_dir, "fire_calls"))
 
 
 # ---- expected results as SQL, over a view named fire_calls (default parameters) ------------

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.expressions import delay_band, digits_to_int, parse_yearless_date
-from campusflow.operators.relational import top_k
+from campusflow.functions.expressions import (delay_band, delay_band_sql, digits_to_int,
+                                              parse_yearless_date)
+from campusflow.operators.relational import preview, top_k
 from campusflow.operators.sketches import approx_quantiles
 from campusflow.session import run_dir, unique_name
 from campusflow.sources.catalog import (list_columns, save_managed_table, sql_query,
@@ -133,6 +134,23 @@ def delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded(load_flights(spark, data_dir))
 
 
+def flights_matching_condition(
+        spark: SparkSession, data_dir: str,
+        condition: str = "Flight_Delays = 'Long Delays' AND distance < 1000",
+        n: int = 10) -> DataFrame:
+    """Preview of the worst delayed flights for which a condition given as text is true.
+
+    The condition may use the flight columns and the label ``Flight_Delays``,
+    which an SQL statement adds over a temporary view.
+    """
+    view = temp_view(load_flights(spark, data_dir), unique_name("flights"))
+    labelled = sql_query(spark, f"SELECT date, delay, distance, origin, destination, "
+                                f"{delay_band_sql()} AS Flight_Delays FROM IDENTIFIER(:view)",
+                         {"view": view})
+    return preview(labelled.where(condition), n,
+                   [F.desc_nulls_last("delay"), "origin", "destination", "date", "distance"])
+
+
 def delay_stats_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, mean and worst delay and distance per route in one pass."""
     return route_stats(load_flights(spark, data_dir))
@@ -247,6 +265,12 @@ SELECT date, delay, origin, destination FROM flight_delays
 WHERE origin = 'KVR' AND destination = 'BLM' AND delay > 120 ORDER BY delay DESC
 """
 
+FLIGHTS_MATCHING_CONDITION_SQL = """
+SELECT date, delay, distance, origin, destination, 'Long Delays' AS Flight_Delays
+FROM flight_delays WHERE delay > 120 AND delay < 360 AND distance < 1000
+ORDER BY delay DESC, origin, destination, date, distance LIMIT 10
+"""
+
 DELAY_BANDS_SQL = """
 SELECT delay, origin, destination,
        CASE WHEN delay > 360 THEN 'Very Long Delays'

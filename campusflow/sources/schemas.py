@@ -43,6 +43,10 @@ READINGS_DDL = (
     "temp BIGINT, timestamp BIGINT"
 )
 
+# Device readings with the epoch milliseconds at which they came in.
+FEED_DDL = ("arrived BIGINT, device_id BIGINT, timestamp BIGINT, cn STRING, "
+            "temp BIGINT, c02_level BIGINT")
+
 # Flight departures; date is MMddHHmm text with no year.
 FLIGHTS_DDL = ("date STRING, delay INT, distance INT, origin STRING, "
                "destination STRING")
@@ -58,6 +62,7 @@ DATASET_DDL = {
     "bike_trips": TRIPS_DDL,
     "fire_calls": CALLS_DDL,
     "device_readings": READINGS_DDL,
+    "reading_feed": FEED_DDL,
     "flight_delays": FLIGHTS_DDL,
     "employees": EMPLOYEES_DDL,
     "salaries": SALARIES_DDL,

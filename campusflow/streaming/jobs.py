@@ -9,14 +9,13 @@ processed are not read again and no row is counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.expressions import (delay_band, epoch_millis_to_instant,
                                               iso_week_of, parse_date, year_of)
 from campusflow.session import run_dir
-from campusflow.sources.schemas import CALLS_DDL, FLIGHTS_DDL, READINGS_DDL
+from campusflow.sources.schemas import CALLS_DDL, FEED_DDL, FLIGHTS_DDL, READINGS_DDL
 from campusflow.sources.tables import table_path
 from campusflow.streaming.runner import (BATCH_COLUMN, arriving_files, read_batches,
                                          run_running_aggregate, run_until_caught_up)
@@ -45,20 +44,23 @@ def ingest_readings(spark: SparkSession, folder: str, work_dir: str,
 def co2_running_totals(spark: SparkSession, folder: str, work_dir: str,
                        pattern: str | None = None, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None,
-                       compact_every: int = 50) -> DataFrame:
+                       compact_every: int = 50,
+                       state_partitions: int | None = None) -> DataFrame:
     """Running total CO2 per country."""
     readings = arriving_files(spark, folder, fmt, READINGS_DDL, pattern,
                               max_files_per_trigger)
     agg = readings.groupBy("cn").agg(F.sum("c02_level").alias("total_c02_level"))
     return run_running_aggregate(agg, ["cn"], f"{work_dir}/result",
-                                 f"{work_dir}/checkpoint", compact_every=compact_every)
+                                 f"{work_dir}/checkpoint", compact_every=compact_every,
+                                 state_partitions=state_partitions)
 
 
 def weekly_dispatch_counts(spark: SparkSession, folder: str, work_dir: str,
                            pattern: str | None = None, fmt: str = "parquet",
                            max_files_per_trigger: int | None = None,
                            compact_every: int = 50,
-                           dedup_horizon: str | None = None) -> DataFrame:
+                           dedup_horizon: str | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Running count of distinct dispatches per year and ISO week.
 
     A ``RowID`` seen before -- in this batch or any earlier one -- is not
@@ -82,13 +84,15 @@ def weekly_dispatch_counts(spark: SparkSession, folder: str, work_dir: str,
            .agg(F.count(F.lit(1)).alias("count")))
     return run_running_aggregate(agg, ["CallYear", "CallWeekInTheYear"],
                                  f"{work_dir}/result", f"{work_dir}/checkpoint",
-                                 compact_every=compact_every)
+                                 compact_every=compact_every,
+                                 state_partitions=state_partitions)
 
 
 def band_counts(spark: SparkSession, folder: str, work_dir: str,
                 pattern: str | None = None, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None,
-                compact_every: int = 50) -> DataFrame:
+                compact_every: int = 50,
+                state_partitions: int | None = None) -> DataFrame:
     """Running count of flights per origin and delay band."""
     flights = arriving_files(spark, folder, fmt, FLIGHTS_DDL, pattern,
                              max_files_per_trigger)
@@ -96,14 +100,16 @@ def band_counts(spark: SparkSession, folder: str, work_dir: str,
            .agg(F.count(F.lit(1)).alias("count")))
     return run_running_aggregate(agg, ["origin", "Flight_Delays"],
                                  f"{work_dir}/result", f"{work_dir}/checkpoint",
-                                 compact_every=compact_every)
+                                 compact_every=compact_every,
+                                 state_partitions=state_partitions)
 
 
 def low_battery_alerts(spark: SparkSession, folder: str, work_dir: str,
                        threshold: int = 3, pattern: str | None = None,
                        fmt: str = "parquet",
                        max_files_per_trigger: int | None = None,
-                       compact_every: int = 50) -> DataFrame:
+                       compact_every: int = 50,
+                       state_partitions: int | None = None) -> DataFrame:
     """Per device with a low reading: first low event time and number of low readings.
 
     Besides the running state, each device raises one alert, written to
@@ -129,7 +135,8 @@ def low_battery_alerts(spark: SparkSession, folder: str, work_dir: str,
 
     return run_running_aggregate(agg, ["device_id"], f"{work_dir}/result",
                                  f"{work_dir}/checkpoint", extra=raise_alerts,
-                                 compact_every=compact_every)
+                                 compact_every=compact_every,
+                                 state_partitions=state_partitions)
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame | None:
@@ -138,21 +145,30 @@ def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame | None:
 
 
 def finalized_hourly_averages(spark: SparkSession, folder: str, work_dir: str,
-                              lateness: str = "2 hours", pattern: str | None = None,
-                              fmt: str = "parquet",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly country averages that are final once the watermark passes.
-
-    The watermark trails the latest event time seen by ``lateness``; a
-    window is written once, when the watermark passes its end, and readings
-    arriving after that for a closed window are dropped.  Windows still
-    open when the input runs out stay in state until later input closes
-    them.
+                              lateness_hours: int = 2, pattern: str | None = None,
+                              fmt: str = "parquet", state_partitions: int | None = None) -> DataFrame:
+    """Hourly country averages, each final once its hour and the allowance are over.
+
+    A reading counts if it arrived less than ``lateness_hours`` after the end
+    of its hour; later ones are stored in ``work_dir/late``.  That depends on
+    the reading alone, not on how the feed is cut into files.  A device whose
+    clock runs ahead reports a time after the arrival; its reading counts in
+    the hour in which it arrived, so one such clock can't close hours that
+    others still report for.  Hours still open when the feed breaks off stay in
+    the stream's state.  Files must come in order of arrival.
     """
-    readings = arriving_files(spark, folder, fmt, READINGS_DDL, pattern,
-                              max_files_per_trigger)
-    timed = readings.withColumn("event_time", epoch_millis_to_instant("timestamp"))
-    agg = (timed.withWatermark("event_time", lateness)
+    feed = arriving_files(spark, folder, fmt, FEED_DDL, pattern)
+    timed = feed.withColumn("event_time", epoch_millis_to_instant(F.least("timestamp", "arrived")))
+    hour_end = F.date_trunc("hour", "event_time") + F.expr("INTERVAL 1 HOUR")
+    in_time = (epoch_millis_to_instant("arrived")
+               < hour_end + F.expr(f"INTERVAL {int(lateness_hours)} HOURS"))
+    late = (timed.where(~in_time)
+            .writeStream.format("parquet").outputMode("append")
+            .option("path", f"{work_dir}/late").option("checkpointLocation", f"{work_dir}/late-checkpoint"))
+    run_until_caught_up(late)
+
+    agg = (timed.withWatermark("event_time", f"{int(lateness_hours)} hours")
+           .where(in_time)
            .groupBy("cn", F.window("event_time", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"),
                 F.avg("c02_level").alias("avg_c02_level"))
@@ -162,11 +178,28 @@ def finalized_hourly_averages(spark: SparkSession, folder: str, work_dir: str,
     writer = (agg.writeStream.format("parquet").outputMode("append")
               .option("path", table)
               .option("checkpointLocation", f"{work_dir}/checkpoint"))
-    run_until_caught_up(writer, spark=spark)
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], agg.schema)
+    run_until_caught_up(writer, spark=spark, state_partitions=state_partitions)
+    return spark.read.schema(agg.schema).parquet(table)
+
+
+def counts_per_run(spark: SparkSession, folder: str, work_dir: str, pattern: str | None = None,
+                   fmt: str = "parquet", state_partitions: int | None = None) -> DataFrame:
+    """Running count of readings per country, recorded after every run.
+
+    Each call is one run: it goes on from the stored progress, reads the files
+    that have come since, and stops.  Returns ``run, cn, readings`` for this
+    run and all before it.
+    """
+    counts = (arriving_files(spark, folder, fmt, FEED_DDL, pattern)
+              .groupBy("cn").agg(F.count(F.lit(1)).alias("readings")))
+    current = run_running_aggregate(counts, ["cn"], f"{work_dir}/result", f"{work_dir}/checkpoint",
+                                    state_partitions=state_partitions)
+    history = f"{work_dir}/runs"
+    earlier = read_batches(spark, history)
+    run = 1 if earlier is None else earlier.agg(F.max("run")).first()[0] + 1
+    current.write.parquet(f"{history}/run={run}")
+    return (spark.read.schema("run INT, cn STRING, readings BIGINT").parquet(history)
+            .select("run", "cn", "readings"))
 
 
 # ---- jobs over a data folder -------------------------------------------------------
@@ -245,6 +278,22 @@ SELECT device_id, MIN(timestamp) AS first_low_ts, COUNT(*) AS low_readings
 FROM device_readings WHERE battery_level < 3 GROUP BY device_id
 """
 
+LATE_READING_WATERMARK_STREAM_SQL = """
+WITH feed AS (SELECT *, least(timestamp, arrived) AS t FROM reading_feed),
+     hours AS (SELECT *, t - t % 3600000 + 3600000 AS hour_end FROM feed)
+SELECT cn, make_timestamp((hour_end - 3600000) * 1000) AS window_start, COUNT(*) AS readings,
+       AVG(temp) AS avg_temp, AVG(c02_level) AS avg_c02_level
+FROM hours
+WHERE arrived < hour_end + 2 * 3600000 AND hour_end <= (SELECT MAX(t) FROM feed) - 2 * 3600000
+GROUP BY cn, hour_end
+"""
+
+STREAM_RESTART_COUNTS_SQL = """
+SELECT 1 AS run, cn, COUNT(*) AS readings FROM reading_feed WHERE arrived < 1458086400000 GROUP BY cn
+UNION ALL
+SELECT 2, cn, COUNT(*) FROM reading_feed GROUP BY cn
+"""
+
 DEVICE_READINGS_STREAM_INGEST_SQL = """
 SELECT *, make_timestamp(timestamp * 1000) AS event_time FROM device_readings
 """

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving_files(spark: SparkSession, folder: str, fmt: str, schema: str,
@@ -51,6 +52,17 @@ def write_batch_updates(out_dir: str,
     also writes a snapshot of the current result (see ``current_result``).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if extra is None:
+            store(batch, batch_id)
+            return
+        batch.persist()  # written here and used again by ``extra``
+        try:
+            store(batch, batch_id)
+            extra(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(
             f"{out_dir}/updates/{BATCH_COLUMN}={batch_id}")
         if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
@@ -59,16 +71,15 @@ def write_batch_updates(out_dir: str,
                 # The folder name carries the batch id.
                 state.drop(BATCH_COLUMN).write.mode("overwrite").parquet(
                     f"{out_dir}/snapshots/{BATCH_COLUMN}={batch_id}")
-        if extra is not None:
-            extra(batch, batch_id)
     return handle
 
 
 def state_partitions_for(spark: SparkSession, requested: int | None = None) -> int:
-    """Partitions for a stream's operator state: the caller's, or twice the
-    cluster's default parallelism, so state spreads over every core without
-    hundreds of near-empty state stores on a small cluster."""
-    return requested or 2 * spark.sparkContext.defaultParallelism
+    """Partitions for a stream's operator state: the caller's, else those set
+    for the session, else twice the default parallelism (Spark's own default
+    would give a small cluster hundreds of near-empty state stores)."""
+    chosen = spark.conf.getAll.get(SHUFFLE_PARTITIONS)
+    return requested or int(chosen or 2 * spark.sparkContext.defaultParallelism)
 
 
 def run_until_caught_up(stream_writer, timeout_s: float | None = None,
@@ -84,13 +95,15 @@ def run_until_caught_up(stream_writer, timeout_s: float | None = None,
     if spark is None:
         query = stream_writer.trigger(availableNow=True).start()
     else:
-        key = "spark.sql.shuffle.partitions"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions_for(spark, state_partitions)))
+        previous = spark.conf.getAll.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions_for(spark, state_partitions)))
         try:
             query = stream_writer.trigger(availableNow=True).start()
         finally:
-            spark.conf.set(key, previous)
+            if previous is None:
+                spark.conf.unset(SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(SHUFFLE_PARTITIONS, previous)
     if timeout_s is None:
         query.awaitTermination()
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from campusflow.plans import bikes, devices, employees, fire, flights
+from campusflow.sources.tables import load_table
 from campusflow.streaming import jobs as streams
 from tests.conftest import as_bag, duck
 
@@ -16,6 +17,8 @@ CASES = [
     (bikes.trip_duration_by_usertype, bikes.TRIP_DURATION_BY_USERTYPE_SQL),
     (bikes.rider_age_bands, bikes.RIDER_AGE_BANDS_SQL),
     (bikes.station_net_flow, bikes.STATION_NET_FLOW_SQL),
+    (bikes.bike_relocations, bikes.BIKE_RELOCATIONS_SQL),
+    (bikes.peak_trips_under_way, bikes.PEAK_TRIPS_UNDER_WAY_SQL),
     (fire.call_types_in_year, fire.CALL_TYPES_IN_YEAR_SQL),
     (fire.calls_by_month, fire.CALLS_BY_MONTH_SQL),
     (fire.calls_by_neighborhood, fire.CALLS_BY_NEIGHBORHOOD_SQL),
@@ -36,6 +39,7 @@ CASES = [
     (devices.latest_reading_per_device, devices.LATEST_READING_PER_DEVICE_SQL),
     (devices.hourly_country_averages, devices.HOURLY_COUNTRY_AVERAGES_SQL),
     (devices.co2_offending_countries, devices.CO2_OFFENDING_COUNTRIES_SQL),
+    (devices.device_silences, devices.DEVICE_SILENCES_SQL),
     (flights.long_delays_on_route, flights.LONG_DELAYS_ON_ROUTE_SQL),
     (flights.delay_bands, flights.DELAY_BANDS_SQL),
     (flights.origin_date_window, flights.ORIGIN_DATE_WINDOW_SQL),
@@ -44,6 +48,7 @@ CASES = [
     (flights.origin_extract, flights.ORIGIN_EXTRACT_SQL),
     (flights.delay_stats_by_route, flights.DELAY_STATS_BY_ROUTE_SQL),
     (flights.top_delayed_routes, flights.TOP_DELAYED_ROUTES_SQL),
+    (flights.flights_matching_condition, flights.FLIGHTS_MATCHING_CONDITION_SQL),
     (flights.flights_by_month, flights.FLIGHTS_BY_MONTH_SQL),
     (flights.on_time_performance_by_origin, flights.ON_TIME_PERFORMANCE_BY_ORIGIN_SQL),
     (employees.current_salaries, employees.CURRENT_SALARIES_SQL),
@@ -52,6 +57,7 @@ CASES = [
     (employees.hires_by_year_gender, employees.HIRES_BY_YEAR_GENDER_SQL),
     (employees.latest_salary_per_employee, employees.LATEST_SALARY_PER_EMPLOYEE_SQL),
     (employees.salary_band_counts, employees.SALARY_BAND_COUNTS_SQL),
+    (employees.pay_history_with_titles, employees.PAY_HISTORY_WITH_TITLES_SQL),
     (streams.co2_stream_by_country, streams.CO2_STREAM_BY_COUNTRY_SQL),
     (streams.calls_stream_weekly_counts, streams.CALLS_STREAM_WEEKLY_COUNTS_SQL),
     (streams.delay_band_stream_counts, streams.DELAY_BAND_STREAM_COUNTS_SQL),
@@ -68,6 +74,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
+    "bike_relocations", "peak_trips_under_way", "device_silences", "pay_history_with_titles",
     "station_net_flow", "dispatches_by_hour", "on_time_performance_by_origin",
     "delay_stats_by_call_type", "dispatches_by_unit_type_year", "latest_reading_per_device",
     "sensor_averages_by_country", "delay_bands", "flights_by_month", "origin_date_window",
@@ -89,3 +96,22 @@ def test_sorted_outputs_keep_their_order(spark, sf_dir):
     bands = flights.delay_bands(spark, sf_dir).collect()
     keys = [(r["origin"], -(r["delay"] if r["delay"] is not None else -10**9)) for r in bands]
     assert keys == sorted(keys)
+
+
+def test_profile_counts_every_column(spark, odd_dir):
+    calls = load_table(spark, odd_dir, "fire_calls")
+    con = duck(odd_dir)
+    rows = fire.calls_quality_profile(spark, odd_dir).collect()
+    assert [r.column_name for r in rows] == calls.columns
+    for r in rows:
+        total, values, exact = con.execute(
+            f'SELECT COUNT(*), COUNT("{r.column_name}"), COUNT(DISTINCT "{r.column_name}") FROM fire_calls').fetchone()
+        assert (r.row_count, r.nulls) == (total, total - values)
+        assert abs(r.distinct_values - exact) <= (0 if exact < 20 else 0.05 * exact)
+
+
+def test_profile_of_blanks_and_of_no_rows(spark):
+    table = spark.createDataFrame([("",), (" \t\n",), ("a ",), ("a",), (None,)], "word STRING")
+    row = fire.column_profile(table).first()
+    assert (row.nulls, row.blanks, row.distinct_values) == (1, 2, 4)
+    assert fire.column_profile(table.limit(0)).first().row_count == 0

@@ -23,7 +23,9 @@ def empty_dir(spark) -> str:
     return folder
 
 
-JOBS = [bikes.usertype_classifier, bikes.station_pagerank, bikes.trips_ingest_validated,
+JOBS = [bikes.bike_relocations, bikes.peak_trips_under_way, devices.device_silences,
+        employees.pay_history_with_titles,
+        bikes.usertype_classifier, bikes.station_pagerank, bikes.trips_ingest_validated,
         bikes.busiest_routes, fire.call_priority_classifier, fire.calls_partitioned_export,
         fire.top_neighborhoods_from_table, devices.device_location_clusters,
         devices.latest_reading_per_device, flights.flight_delay_regression,

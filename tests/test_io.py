@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from campusflow.plans import bikes, candy, devices, employees, fire, flights
+from campusflow.session import unique_name
 from campusflow.sources.files import (ObjectStoreAuth, read_csv, read_object_store,
                                       write_csv, write_json)
-from campusflow.sources.jdbc import (JdbcConnection, TableExistsError, describe_table,
-                                     read_table, write_table, write_table_guarded)
+from campusflow.sources.jdbc import (JdbcConnection, TableExistsError, describe_sql,
+                                     describe_table, quote_column, read_table,
+                                     write_table, write_table_guarded)
 from campusflow.sources.schemas import RecordBindingError, TRIPS_DDL
 from campusflow.sources.tables import load_table
 from tests.conftest import as_bag, duck
@@ -236,3 +238,27 @@ def test_database_read_split_on_a_date_column(spark, sf_dir):
     df = read_table(spark, conn, "salaries", "from_date", 4)
     assert df.rdd.getNumPartitions() == 4
     assert as_bag(df.collect()) == as_bag(load_table(spark, sf_dir, "salaries").collect())
+
+
+def test_names_are_quoted_as_the_database_expects(spark):
+    mysql = JdbcConnection("jdbc:mysql://db.example/staff")
+    postgres = JdbcConnection("jdbc:postgresql://db.example/staff")
+    assert quote_column(spark, mysql, "emp_no") == "`emp_no`"
+    assert quote_column(spark, postgres, "emp_no") == '"emp_no"'
+    assert "table_schema = DATABASE()" in describe_sql(mysql, "aces")
+    assert "table_schema = 'pay'" in describe_sql(postgres, "aces", "pay")
+
+
+def test_offload_sets_rows_without_an_employee_aside(spark, tmp_path):
+    conn = JdbcConnection.derby_in_memory(unique_name("offload"))
+    write_table(spark.createDataFrame([(1, "Zoë ")], "emp_no BIGINT, first_name STRING"), conn, "employees",
+                column_types="first_name VARCHAR(64)")
+    write_table(spark.createDataFrame([(1, 10), (2, 20)], "emp_no BIGINT, salary INT"), conn, "salaries")
+    write_table(spark.createDataFrame([(1, "Staff ")], "emp_no BIGINT, title STRING"), conn, "titles",
+                column_types="title VARCHAR(64)")
+    for _ in range(2):  # a second run replaces the first
+        report = employees.employee_db_offload(spark, conn, str(tmp_path))
+        assert [tuple(r) for r in report.collect()] == [
+            ("employees", 1, 1, 0), ("salaries", 2, 1, 1), ("titles", 1, 1, 0)]
+    assert spark.read.parquet(f"{tmp_path}/quarantine/salaries").collect() == [(2, 20)]
+    assert spark.read.parquet(f"{tmp_path}/titles").first().title == "Staff "

@@ -9,6 +9,21 @@ from campusflow.streaming import jobs as streams
 
 # Job, then its output as a DDL string.
 SCHEMAS = [
+    (bikes.bike_relocations,
+     'moved_from bigint, moved_to bigint, moves bigint, bikes bigint'),
+    (bikes.peak_trips_under_way,
+     'day date, peak_trips bigint, peak_at timestamp_ntz'),
+    (devices.device_silences,
+     'device_id bigint, silent_from timestamp, silent_until timestamp, silent_hours double'),
+    (fire.calls_quality_profile,
+     ('position int, column_name string, data_type string, row_count bigint, nulls bigint, '
+      'blanks bigint, distinct_values bigint')),
+    (flights.flights_matching_condition,
+     ('date string, delay int, distance int, origin string, destination string, '
+      'Flight_Delays string')),
+    (employees.pay_history_with_titles,
+     ('emp_no bigint, salary_from date, title string, title_from date, salary int, '
+      'valid_from date, valid_to date')),
     (flights.on_time_performance_by_origin,
      'origin string, flights bigint, on_time bigint, on_time_share double'),
     (bikes.trips_by_destination,

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from campusflow.sources.schemas import FEED_DDL
 from campusflow.streaming import jobs
 from campusflow.sources.tables import load_table
 from tests.conftest import as_bag, duck
@@ -94,24 +95,46 @@ def test_watermark_drops_readings_behind_closed_windows(spark):
     hour = 3_600_000
     base = 1_456_790_400_000
     landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
-    schema = ("battery_level BIGINT, c02_level BIGINT, cca2 STRING, cca3 STRING, cn STRING, "
-              "device_id BIGINT, device_name STRING, humidity BIGINT, ip STRING, "
-              "latitude DOUBLE, lcd STRING, longitude DOUBLE, scale STRING, temp BIGINT, "
-              "timestamp BIGINT")
-
-    def reading(ts, temp):
-        return (1, 1000, "XX", "XXX", "Land", 1, "dev", 50, "10.0.0.1", 0.0, "green", 0.0,
-                "Celsius", temp, ts)
-
-    _land(spark.createDataFrame([reading(base, 10), reading(base + 10 * hour, 20)], schema),
-          landing, "a")
-    jobs.finalized_hourly_averages(spark, landing, work, lateness="2 hours")
+
+    def land(name, *readings):
+        rows = [(arrived, 1, measured, "Land", temp, 1000) for arrived, measured, temp in readings]
+        _land(spark.createDataFrame(rows, FEED_DDL), landing, name)
+        return jobs.finalized_hourly_averages(spark, landing, work, lateness_hours=2)
+
+    # The second reading's clock is three days ahead; it counts on arrival.
+    land("a", (base, base, 10), (base + 60_000, base + 72 * hour, 30), (base + 10 * hour, base + 10 * hour, 20))
     # A reading for the first hour arriving after its window closed.
-    _land(spark.createDataFrame([reading(base + 60_000, 99), reading(base + 20 * hour, 30)],
-                                schema), landing, "b")
-    out = jobs.finalized_hourly_averages(spark, landing, work, lateness="2 hours")
-    rows = {r["avg_temp"] for r in out.collect()}
-    assert 10.0 in rows and 99.0 not in rows and 54.5 not in rows
+    out = land("b", (base + 11 * hour, base + 60_000, 99), (base + 20 * hour, base + 20 * hour, 40))
+    assert sorted((r.readings, r.avg_temp) for r in out.collect()) == [(1, 20.0), (2, 20.0)]
+    late = spark.read.parquet(f"{work}/late").collect()
+    assert [r.temp for r in late] == [99]
+
+
+def test_every_feed_reading_is_final_late_or_still_open(spark, sf_dir):
+    feed = load_table(spark, sf_dir, "reading_feed")
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    middle = int(feed.approxQuantile("arrived", [0.5], 0.01)[0])
+    for name, part in (("a", feed.where(F.col("arrived") < middle)), ("b", feed.where(F.col("arrived") >= middle))):
+        _land(part, landing, name)
+        windows = jobs.finalized_hourly_averages(spark, landing, work)
+    con = duck(sf_dir)
+    assert as_bag(windows.collect()) == as_bag(con.execute(jobs.LATE_READING_WATERMARK_STREAM_SQL).fetchall())
+    still_open = con.execute("""
+        WITH feed AS (SELECT arrived, least(timestamp, arrived) AS t FROM reading_feed),
+             hours AS (SELECT *, t - t % 3600000 + 3600000 AS hour_end FROM feed)
+        SELECT COUNT(*) FROM hours WHERE arrived < hour_end + 7200000
+          AND hour_end > (SELECT MAX(t) FROM feed) - 7200000""").fetchone()[0]
+    final = windows.agg(F.sum("readings")).first()[0]
+    assert final + spark.read.parquet(f"{work}/late").count() + still_open == feed.count()
+
+
+def test_counts_are_recorded_after_each_run(spark):
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark.createDataFrame([(1, 1, 1, "A", 1, 1), (2, 1, 2, None, 1, 1)], FEED_DDL), landing, "a")
+    jobs.counts_per_run(spark, landing, work)
+    _land(spark.createDataFrame([(3, 1, 3, "A", 1, 1)], FEED_DDL), landing, "b")
+    counts = jobs.counts_per_run(spark, landing, work)
+    assert as_bag(counts.collect()) == as_bag([(1, "A", 1), (1, None, 1), (2, "A", 2), (2, None, 1)])
 
 
 def test_table_stored_as_folder_streams_whole(spark, sf_dir):
