@@ -43,7 +43,12 @@ def hash_rows(batches: Iterator[pa.RecordBatch], length: int, choose: Callable)
     for batch in batches:
         rows, places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         anchors = batch.column(2) if batch.num_columns > 2 else [None] * batch.num_rows
-        for row, text, near in zip(batch.column(0).to_pylist(), batch.column(1), anchors):
+        texts = batch.column(1)
+        if pa.types.is_struct(texts.type):
+            texts = texts.field("text")
+        for row, text, near in zip(batch.column(0).to_pylist(), texts, anchors):
+            if near is not None and not near.is_valid:
+                continue
             found = hash_stretches((text.as_py() or "").encode(), length)
             at = choose(len(found), near)
             rows.append(np.full(len(at), row))
@@ -95,7 +100,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     numbered = number_rows(docs)
     texts, schema = numbered.select("row", "doc.text"), "row long, at int, hash long"
     anchors = repeated_places(texts.mapInArrow(lambda b: hash_rows(b, length - PERIOD + 1, at_cover), schema))
-    windows = repeated_places(texts.join(anchors, "row").select("row", "text", "places")
+    # Joined like the result below, so that Spark shuffles the documents once for both.
+    windows = repeated_places(numbered.join(anchors, "row", "left").select("row", "doc", "places")
                               .mapInArrow(lambda b: hash_rows(b, length, around_anchors), schema))
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
