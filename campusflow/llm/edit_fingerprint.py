@@ -6,6 +6,12 @@ says whether to go on to the next one.  After an insertion or deletion two
 walks soon fall into step again, so texts a few edits apart note the same
 characters at nearly all steps: edit distance has become Hamming distance.
 The fingerprint samples the noted steps in a fixed number of bands.
+
+Near copies anywhere in a corpus are found by keys of a few sampled bands
+each.  Fingerprints with a key in common meet in an entry, and are verified by
+all their bands: first against the entry's first fingerprint, which settles
+nearly all entries.  Where some stay apart, they are compared with all others
+of the entry, in cells of bounded size that separate tasks can take.
 """
 
 from __future__ import annotations
@@ -16,14 +22,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from campusflow.llm.components import connected_components
 from campusflow.llm.tables import read_corpus_table, save_step
 
 BANDS = 128
 #: Characters are told apart by so many classes, and the walk's bits repeat after so many steps.
 CLASSES, PERIOD_BITS = 256, 10
+#: Likeness from which texts are near copies.
+NEAR = 0.7
+#: Keys of four bands each: two prints of likeness 0.7 have none in common once in 6000 times.
+KEYS = 32
+#: For each band, the order in which it borrows from others if it is empty; itself first.
+LENDERS = np.random.default_rng(12).permuted(np.tile(np.arange(1, BANDS + 1, dtype=np.uint8), (BANDS, 1)), axis=1)
+np.fill_diagonal(LENDERS, 0)
+#: An entry's fingerprints are compared in cells of about so many on each side.
+CELL = 1024
 
 
 def waiting_steps() -> list[int]:
@@ -149,11 +165,97 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     return compared.where("part is null").drop("part", "first_text", "last_text").unionByName(borders)
 
 
+def bands_of(prints: pa.Array) -> np.ndarray:
+    """Fingerprints as rows of bands."""
+    return np.frombuffer(b"".join(prints.to_pylist()), np.uint8).reshape(-1, BANDS)
+
+
+def likenesses(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``likeness`` of rows of bands."""
+    used = (x | y) > 0
+    return ((x == y) & used).sum(1) / np.maximum(used.sum(1), 1)
+
+
+def band_keys(prints: np.ndarray) -> np.ndarray:
+    """The keys of each fingerprint.  Empty bands of short texts borrow from
+    others, so that texts do not meet for what they lack."""
+    filled = prints.copy()
+    for i in np.flatnonzero((prints == 0).any(1)):
+        filled[i] = prints[i, np.where(prints[i] > 0, LENDERS, BANDS + 1).argmin(1)]
+    sampled = np.ascontiguousarray(filled.reshape(-1, BANDS // KEYS, KEYS).transpose(0, 2, 1))
+    return sampled.view(np.uint32)[:, :, 0].astype(np.int64) | np.arange(KEYS) << 32
+
+
+def link_cell(cell: pa.Table) -> pa.Table:
+    """Links between the groups of a cell's fingerprints: each that is ``apart``
+    is compared with all that no link connects to it yet."""
+    prints, tops = bands_of(cell["print"]), cell["top"].to_numpy().copy()
+    links = []
+    for i in np.flatnonzero(cell["apart"].to_numpy()):
+        others = np.flatnonzero(tops != tops[i])
+        near = np.unique(tops[others[likenesses(prints[others], prints[i]) >= NEAR]])
+        links.extend((top, tops[i]) for top in near)
+        tops[np.isin(tops, near)] = tops[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def near_copies(prints: DataFrame) -> DataFrame:
+    """Groups of near copies among distinct fingerprints, given as ``id`` and
+    ``print``: each ``id`` and ``top``, an id that names its group."""
+    @F.arrow_udf("array<long>")
+    def keys(column: pa.Array) -> pa.Array:
+        found = band_keys(bands_of(column))
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * KEYS, found.ravel())
+
+    @F.arrow_udf("boolean")
+    def near(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(likenesses(bands_of(a), bands_of(b)) >= NEAR)
+
+    entries = prints.select("id", F.explode(keys("print")).alias("entry"))
+    met = save_step(entries.withColumn("first", F.first("id").over(Window.partitionBy("entry").orderBy("id")))
+                    .where("id <> first"))
+    pairs = (met.select("id", "first").distinct().join(prints.select("id", "print"), "id")
+             .join(prints.selectExpr("id first", "print first_print"), "first"))
+    tops = connected_components(pairs.where(near("print", "first_print")).selectExpr("id a", "first b"))
+    grouped = (met.join(tops.toDF("id", "top"), "id", "left").join(tops.toDF("first", "first_top"), "first", "left")
+               .selectExpr("entry", "id", "coalesce(top, id) top", "coalesce(top, id) <> coalesce(first_top, first) apart"))
+    sizes = (grouped.groupBy("entry").agg(F.count("*").alias("all"), F.count_if("apart").alias("some"))
+             .where("all > 1 and some > 0")
+             .selectExpr("entry", f"ceil(all / {CELL}) columns", f"ceil(some / {CELL}) rows"))
+    # Each cell has one share of those apart and one of all; who is in both shares stands there once.
+    cells = (grouped.join(sizes, "entry").join(prints.select("id", "print"), "id")
+             .withColumn("cell", F.explode(F.expr("""array_union(
+                 transform(sequence(1, rows), r -> struct(r as row, pmod(xxhash64(id), columns) + 1 as column)),
+                 if(apart, transform(sequence(1, columns), c -> struct(pmod(xxhash64(id, 1), rows) + 1 as row, c as column)),
+                    array()))"""))))
+    further = connected_components(cells.select("entry", "cell", "top", "apart", "print").groupBy("entry", "cell")
+                                   .applyInArrow(link_cell, "a long, b long"))
+    return (prints.select("id").join(tops.toDF("id", "top"), "id", "left").withColumn("top", F.coalesce("top", "id"))
+            .join(further.toDF("top", "last"), "top", "left").select("id", F.coalesce("last", "top").alias("top")))
+
+
+def with_classes(compared: DataFrame) -> DataFrame:
+    """Add ``class_id``, the smallest ``doc_id`` of all texts that near copies lead to.
+
+    A text without near copies has its own id, and a class of only rows
+    without an id has none.
+    """
+    equal = compared.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("texts"))
+    prints = save_step(equal.select(F.monotonically_increasing_id().alias("id"), F.unhex("fingerprint").alias("print"),
+                                    "least", "texts"))
+    rooted = prints.join(near_copies(prints), "id")
+    shared = rooted.groupBy("top").agg(F.min("least").alias("class_id"), F.sum("texts").alias("all")).where("all > 1")
+    classes = rooted.join(shared, "top").select(F.lower(F.hex("print")).alias("fingerprint"), "class_id")
+    return (compared.join(classes, "fingerprint", "left")
+            .select(*compared.columns, F.coalesce("class_id", "doc_id").alias("class_id")))
+
+
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited versions.
 
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness to
-    the edited version and to the next document.
+    the edited version and to the next document, and ``class_id``, the smallest
+    ``doc_id`` among a document's near copies.
     """
-    return compare_neighbours(read_corpus_table(spark, data_dir, "documents"))
+    return with_classes(compare_neighbours(read_corpus_table(spark, data_dir, "documents")))

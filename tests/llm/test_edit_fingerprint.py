@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from campusflow.llm.edit_fingerprint import compare_neighbours, fingerprint, fingerprint_documents, likeness
+import pytest
+
+from campusflow.llm import edit_fingerprint
+from campusflow.llm.edit_fingerprint import compare_neighbours, fingerprint, fingerprint_documents, likeness, with_classes
 
 
 def test_few_edits_change_few_bands():
@@ -44,3 +47,32 @@ def test_neighbours(spark, sf_dir):
     assert compare_neighbours(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     repeated = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "doc_id long, text string")
     assert compare_neighbours(repeated).count() == 3
+
+
+def classes_by_all_pairs(prints):
+    """The smallest id of each text's class, from comparing every pair."""
+    tops = {i: i for i in prints}
+    for i in prints:
+        for j in prints:
+            if i < j and tops[i] != tops[j] and likeness(prints[i], prints[j]) >= edit_fingerprint.NEAR:
+                low, high = sorted((tops[i], tops[j]))
+                tops = {k: low if top == high else top for k, top in tops.items()}
+    return tops
+
+
+@pytest.mark.parametrize("cell", [edit_fingerprint.CELL, 5])
+def test_near_copies_far_apart_share_a_class(spark, monkeypatch, cell):
+    monkeypatch.setattr(edit_fingerprint, "CELL", cell)
+    pick = random.Random(4)
+    texts = ["", "", "a", "b"]
+    for _ in range(12):
+        text = pick.choices("abcdefgh é", k=900)
+        for _ in range(12):  # every copy has further edits, so that the last is unlike the first
+            texts.append("".join(text))
+            for _ in range(8):
+                text[pick.randrange(len(text))] = "X"
+    pick.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in with_classes(compare_neighbours(docs)).collect()}
+    assert found == classes_by_all_pairs({i: fingerprint(t) for i, t in enumerate(texts)})
+    assert len(set(found.values())) < len(texts) / 2
