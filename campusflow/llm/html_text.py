@@ -46,6 +46,15 @@ LABELLED_BLOCKS = (
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (12, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0), (45, 0.0, 30, 0.0, 60, 0.0, 0, 1, 0),
     (90, 0.1, 4, 0.0, 5, 0.0, 0, 1, 0), (20, 0.0, 50, 0.0, 70, 0.0, 1, 1, 0), (55, 0.0, 80, 0.0, 0, 0.0, 1, 1, 0),
     (2, 0.0, 9, 0.0, 30, 0.0, 1, 1, 0), (7, 0.6, 60, 0.0, 2, 1.0, 1, 1, 0),
+    # Articles right after menus, and around lists of links.
+    (900, 0.0, 1, 1.0, 0, 0.0, 1, 0, 1), (6, 0.0, 1, 1.0, 12, 0.0, 1, 0, 1), (15, 0.0, 4, 1.0, 3, 1.0, 1, 0, 1),
+    (2, 0.0, 1, 1.0, 2, 1.0, 1, 0, 1), (4, 1.0, 5, 1.0, 4, 1.0, 1, 0, 1), (40, 0.0, 6, 1.0, 2, 1.0, 1, 0, 1),
+    (3, 0.0, 2, 1.0, 8, 0.0, 1, 0, 1), (12, 0.9, 3, 1.0, 15, 0.9, 1, 0, 1),
+    # The same on pages that do not mark their article.
+    (900, 0.0, 1, 1.0, 0, 0.0, 0, 0, 1), (35, 0.0, 2, 1.0, 2, 1.0, 0, 0, 1), (60, 0.1, 5, 1.0, 3, 1.0, 0, 0, 1),
+    (25, 0.0, 4, 1.0, 0, 0.0, 0, 0, 1), (8, 0.0, 3, 1.0, 22, 0.0, 0, 0, 1), (45, 0.9, 3, 1.0, 60, 0.0, 0, 0, 0),
+    (2, 0.0, 3, 1.0, 20, 0.0, 0, 0, 1), (12, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0), (14, 0.1, 1, 1.0, 2, 1.0, 0, 0, 0),
+    (10, 0.0, 3, 1.0, 4, 1.0, 0, 0, 0),
 )
 
 

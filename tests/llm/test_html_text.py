@@ -17,6 +17,10 @@ STORY = "The river rose again on Monday and the lower town was cut off from both
     (f"<body><header>Site</header><div id='cookie-notice'>{STORY}</div><div><p>{STORY}</p></div><footer>{STORY}</footer>", STORY),
     (f"<script>var t='</p>{STORY}'</script><main><p><b>Open<p>{STORY}</main><aside>{STORY}</aside>", f"Open {STORY}"),
     (f"<article><form><input>{STORY}</form><p>{STORY * 3000}</p></article>", STORY * 3000),
+    (f"<nav><a>Home</a></nav><article><p>{STORY * 50}</p></article>", STORY * 50),
+    ("<nav><a>Home</a></nav><article><h1>Flood</h1><p>Bridges are shut.</p></article>", "Flood Bridges are shut."),
+    (f"<article><p>See</p><ul><li><a>Maps</a><li><a>Tides</a></ul><p>{STORY}</p></article>", f"See Maps Tides {STORY}"),
+    (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Flood</h1><p>{STORY}</p><ul><li><a>Next</a></ul>", f"Flood {STORY}"),
 ])
 def test_small_pages(page, text):
     assert main_text(page) == text
