@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  Each block is described
 by its number of words, its share of link text, both of its neighbours, and
-by whether it stands in an element made for articles or for page furniture.  A
+by whether it stands in an element made for articles or for page furniture, or
+named like furniture, with the length and link share of what is so named.  A
 decision tree trained on a small labelled table tells main text from the rest.
 """
 
@@ -26,10 +27,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head script style noscript template iframe object svg canvas".split())
 FURNITURE = frozenset("nav footer aside form button select textarea dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that name page furniture.
-FURNITURE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-                            "contentinfo cookie cookies consent footer menu nav navbar navigation newsletter notice popup promo "
-                            "related reply respond search share sharing sidebar social sponsored subscribe widget".split())
+#: Roles that say the same as a furniture element.
+FURNITURE_ROLES = frozenset("banner complementary contentinfo menu menubar navigation search".split())
+#: Words in a class or id that name a place on the page, but may also belong to a layout or a topic.
+PLACE_WORDS = frozenset("banner breadcrumb breadcrumbs footer menu nav navbar navigation notice related search share sharing "
+                        "sidebar social widget".split())
+#: Words that name text by others than the author, which may be as long as an article.
+FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement comment comments cookie cookies consent newsletter popup promo "
+                          "reply respond sponsored subscribe".split())
+#: Names that tell what else a page has, such as "with-sidebar".
+MENTIONS = re.compile(r"\b(?:with|without|has|no)[-_]\w+")
 NAME_PARTS = re.compile(r"[a-z]+")
 
 #: Blocks labelled by hand to learn from: words and link share of the block,
@@ -57,6 +64,24 @@ LABELLED_BLOCKS = (
     (10, 0.0, 3, 1.0, 4, 1.0, 0, 0, 0),
 )
 
+#: Blocks in elements named like furniture: words and link share of the block,
+#: whether it stands in an article, 1 for the name of a place or 2 for foreign
+#: text, words and link share of the whole element, and whether it is main text.
+NAMED_BLOCKS = (
+    (21, 0.0, 1, 2, 21, 0.0, 0), (60, 0.0, 1, 2, 900, 0.1, 0), (40, 0.0, 0, 2, 40, 0.0, 0), (8, 0.0, 0, 2, 8, 0.0, 0),
+    (100, 0.0, 0, 2, 600, 0.0, 0), (3, 1.0, 1, 2, 300, 0.1, 0), (2, 0.0, 1, 2, 120, 0.0, 0), (6, 0.0, 0, 2, 900, 0.1, 0),
+    (2, 0.0, 1, 1, 120, 0.0, 1), (50, 0.0, 1, 1, 120, 0.1, 1), (25, 0.0, 1, 1, 27, 0.0, 1), (2, 0.0, 1, 1, 20, 0.0, 1),
+    (18, 0.0, 1, 1, 20, 0.0, 1), (3, 1.0, 1, 1, 300, 0.1, 1),
+    (2, 0.0, 1, 1, 30, 0.9, 0), (8, 1.0, 1, 1, 30, 0.9, 0), (3, 0.0, 1, 1, 3, 0.0, 0), (1, 1.0, 1, 1, 5, 1.0, 0),
+    (9, 0.7, 1, 1, 200, 0.7, 0), (6, 0.0, 1, 1, 6, 0.0, 0), (25, 0.0, 1, 1, 300, 0.6, 0),
+    (60, 0.0, 0, 1, 900, 0.1, 1), (6, 0.0, 0, 1, 900, 0.1, 1), (40, 0.0, 0, 1, 300, 0.0, 1), (1, 0.0, 0, 1, 300, 0.0, 1),
+    (3, 1.0, 0, 1, 900, 0.1, 0), (20, 0.0, 0, 1, 60, 0.4, 0), (30, 0.0, 0, 1, 45, 0.1, 0), (40, 0.0, 0, 1, 80, 0.0, 0),
+    (25, 0.0, 0, 1, 300, 0.6, 0), (21, 0.0, 0, 1, 21, 0.0, 0), (35, 0.0, 0, 1, 75, 0.0, 0), (2, 0.0, 0, 1, 80, 0.0, 0),
+    (1, 0.0, 1, 1, 1, 0.0, 0), (1, 0.0, 0, 1, 1, 0.0, 0),
+)
+#: Their labels hold whatever stands before and after them; in page furniture, none is main text.
+SURROUNDINGS = ((0, 0.0, 0, 0.0), (3, 1.0, 2, 1.0), (60, 0.0, 50, 0.0), (2, 0.0, 60, 0.0), (60, 0.0, 3, 1.0))
+
 
 def grow(features: np.ndarray, labels: np.ndarray) -> tuple | bool:
     """A decision tree: ``(feature, bound, tree up to it, tree above)`` or a label.
@@ -79,7 +104,10 @@ def grow(features: np.ndarray, labels: np.ndarray) -> tuple | bool:
 
 @lru_cache(maxsize=1)
 def block_classifier() -> tuple | bool:
-    table = np.array(LABELLED_BLOCKS, float)
+    plain = [(*block, 0, 0, 0.0, label) for *block, label in LABELLED_BLOCKS]
+    named = [(words, links, *around, article, furniture, *name, label and not furniture)
+             for words, links, article, *name, label in NAMED_BLOCKS for around in SURROUNDINGS for furniture in (0, 1)]
+    table = np.array(plain + named, float)
     return grow(table[:, :-1], table[:, -1])
 
 
@@ -95,35 +123,51 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, list | None]] = []
+        #: Of the innermost element named like furniture: 1 or 2 as in its labelled blocks, words, and words in links.
+        self.named: list[int] | None = None
         self.depth = {"hidden": 0, "furniture": 0, "article": 0, "link": 0, "": 0}
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, bool, bool, list | None]] = []
         self.parts: list[str] = []
         self.link_words = 0
 
     def kind(self, tag: str, attributes: list) -> str:
         if tag in HIDDEN:
             return "hidden"
-        named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
-        if tag in FURNITURE or tag == "header" and not self.depth["article"]:
-            return "furniture"
-        if tag not in ("html", "body", *ARTICLE) and not FURNITURE_WORDS.isdisjoint(NAME_PARTS.findall(named)):
+        roles = (dict(attributes).get("role") or "").lower().split()
+        if tag in FURNITURE or tag == "header" and not self.depth["article"] or not FURNITURE_ROLES.isdisjoint(roles):
             return "furniture"
         return "article" if tag in ARTICLE else "link" if tag == "a" else ""
 
+    def name(self, tag: str, attributes: list) -> list[int] | None:
+        """What ``named`` is inside an element."""
+        names = " ".join(v for k, v in attributes if v and k in ("class", "id")).lower()
+        parts = NAME_PARTS.findall(MENTIONS.sub(" ", names))
+        level = 2 if not FOREIGN_WORDS.isdisjoint(parts) else 1 if not PLACE_WORDS.isdisjoint(parts) else 0
+        if tag in ARTICLE:  # some pages have an article for each comment
+            return self.named if level == 2 else None
+        if tag in ("html", "body") or not level:
+            return self.named
+        return [max(level, self.named[0] if self.named else 0), 0, 0]
+
     def finish_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
             self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)),
-                                self.depth["article"] > 0, self.depth["furniture"] > 0))
+                                self.depth["article"] > 0, self.depth["furniture"] > 0, self.named))
+            if self.named:
+                self.named[1] += len(words)
+                self.named[2] += min(self.link_words, len(words))
         self.parts, self.link_words = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         kind = self.kind(tag, attrs)
-        if tag not in INLINE or kind == "furniture":
+        named = self.named if tag in VOID else self.name(tag, attrs)
+        if tag not in INLINE or kind == "furniture" or named is not self.named:
             self.finish_block()
         if tag not in VOID:
-            self.open.append((tag, kind))
+            self.open.append((tag, kind, self.named))
+            self.named = named
             self.depth[kind] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -132,11 +176,13 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
         closed = [] if at is None else self.open[at:]
-        if tag in INLINE and any(t not in INLINE for t, _ in closed):
+        if tag in INLINE and any(t not in INLINE for t, _, _ in closed):
             return  # an inline element does not close the blocks inside it
-        if tag not in INLINE or any(kind == "furniture" for _, kind in closed):
+        named = closed[0][2] if closed else self.named
+        if tag not in INLINE or named is not self.named or any(kind == "furniture" for _, kind, _ in closed):
             self.finish_block()
-        for _, kind in closed:
+        self.named = named
+        for _, kind, _ in closed:
             self.depth[kind] -= 1
         del self.open[len(self.open) - len(closed):]
 
@@ -153,10 +199,15 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.finish_block()
-    sizes = [(0, 0.0), *((words, links / words) for _, words, links, _, _ in page.blocks), (0, 0.0)]
+    sizes = [(0, 0.0), *((words, links / words) for _, words, links, *_ in page.blocks), (0, 0.0)]
     tree = block_classifier()
-    return " ".join(text for i, (text, _, _, article, furniture) in enumerate(page.blocks)
-                    if is_main((*sizes[i + 1], *sizes[i], *sizes[i + 2], article, furniture), tree))
+    kept = []
+    for i, (text, _, _, article, furniture, named) in enumerate(page.blocks):
+        name = (named[0], named[1], named[2] / named[1]) if named else (0, 0, 0.0)
+        if is_main((*sizes[i + 1], *sizes[i], *sizes[i + 2], article, furniture, *name), tree):
+            kept.append(text)
+    return " ".join(kept)
+
 
 
 def extract_text(html: Column | str) -> Column:

@@ -21,6 +21,13 @@ STORY = "The river rose again on Monday and the lower town was cut off from both
     ("<nav><a>Home</a></nav><article><h1>Flood</h1><p>Bridges are shut.</p></article>", "Flood Bridges are shut."),
     (f"<article><p>See</p><ul><li><a>Maps</a><li><a>Tides</a></ul><p>{STORY}</p></article>", f"See Maps Tides {STORY}"),
     (f"<ul><li><a>Home</a><li><a>News</a></ul><h1>Flood</h1><p>{STORY}</p><ul><li><a>Next</a></ul>", f"Flood {STORY}"),
+    (f"<div class='content with-sidebar'><article><p>{STORY}</p></article></div>", STORY),
+    (f"<div id='sidebar-layout'><div class=menu><a>Home</a></div><main><p>{STORY}</p></main><p>Tags</p></div>", STORY),
+    (f"<article><p>{STORY}</p><section id='related-work'><h2>Others</h2><p>{STORY}</p></section></article>",
+     f"{STORY} Others {STORY}"),
+    (f"<article><p>{STORY}</p><div class='related'><h2>More</h2><a>{STORY}</a></div><span class=share>Share</span></article>", STORY),
+    (f"<div class='search-page'><h1>Flood</h1><p>{STORY * 9}</p><p>{STORY * 9}</p><nav>{STORY}</nav></div>", f"Flood {STORY * 9} {STORY * 9}"),
+    (f"<main><p>{STORY}</p></main><div id=comments><article class=comment><p>{STORY * 9}</p></article></div>", STORY),
 ])
 def test_small_pages(page, text):
     assert main_text(page) == text
