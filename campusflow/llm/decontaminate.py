@@ -8,6 +8,10 @@ document whose block has a minimum in common with an item is a candidate.
 Candidates are verified exactly: the share of the item's distinct shingles
 that the document has must reach the threshold.
 
+Items of few shingles could lose all of their minima to a block's other
+shingles, so each of their shingles makes a candidate.  Items shorter than a
+shingle are looked up among a document's runs of as many words.
+
 Items are the query set.  They are held by every task in blocks of a fixed
 number of shingles, however many there are, and each block is searched for in
 all documents.
@@ -30,6 +34,8 @@ CONTAINMENT = 0.8
 #: Hash ranges of a signature per shingle of a block; with several, nearly
 #: every shingle of an item is the least of some range.
 RANGES = 8
+#: Items with up to so many shingles are found by any of them.
+FEW_SHINGLES = 8
 #: The most characters of items that are searched for at a time.
 ITEM_CHARACTERS = 8_000_000
 #: Leading bits of a hash by which most shingles that no item has are told.
@@ -57,7 +63,7 @@ def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 def size_class(shingles: int) -> int:
     """The largest size of an item's class, a power of two."""
-    return 1 << max(3, (shingles - 1).bit_length())
+    return max(FEW_SHINGLES, 1 << (shingles - 1).bit_length())
 
 
 def minima(hashes: np.ndarray, block: int) -> np.ndarray:
@@ -78,10 +84,15 @@ class Items:
     def __init__(self, items: list[tuple[int, str]]):
         self.shingles = [(i, np.unique(shingle_hashes(text))) for i, text in items]
         by_class: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        #: Items shorter than a shingle, by their number of words and their hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for at, (_, hashes) in enumerate(self.shingles):
-            if len(hashes):
+            words = len(shingle_hashes(items[at][1], 1)) if len(hashes) == 1 else SHINGLE_WORDS
+            if words < SHINGLE_WORDS:
+                self.short.setdefault(words, {}).setdefault(int(hashes[0]), []).append(at)
+            elif len(hashes):
                 block = size_class(len(hashes))
-                signature = minima(hashes, block)
+                signature = hashes if block == FEW_SHINGLES else minima(hashes, block)
                 by_class.setdefault(block, []).append((signature, np.full(len(signature), at)))
         self.classes = {}
         for block, found in by_class.items():
@@ -93,6 +104,9 @@ class Items:
 
     def inside(self, text: str | None, share: float) -> Iterator[tuple[int, float]]:
         """Items of which ``text`` has at least ``share`` of the shingles."""
+        for words, owners in self.short.items():
+            for found in owners.keys() & set(shingle_hashes(text, words).tolist()):
+                yield from ((self.shingles[at][0], 1.0) for at in owners[found])
         hashes = shingle_hashes(text)
         leads = (hashes >> np.uint64(64 - LEADING_BITS)).astype(np.int64)
         candidates: set[int] = set()
@@ -102,8 +116,11 @@ class Items:
             at = at[among(hashes[at], values)]
             if not len(at):
                 continue
-            least = np.concatenate([minima(hashes[b * block: (b + 1) * block], block) for b in np.unique(at // block)])
-            met = np.unique(least[among(least, values)])
+            if block == FEW_SHINGLES:
+                met = np.unique(hashes[at])
+            else:
+                least = np.concatenate([minima(hashes[b * block: (b + 1) * block], block) for b in np.unique(at // block)])
+                met = np.unique(least[among(least, values)])
             for a, b in zip(np.searchsorted(values, met), np.searchsorted(values, met, "right")):
                 candidates.update(owners[a:b].tolist())
         if candidates:

@@ -6,9 +6,9 @@ import re
 from campusflow.llm import decontaminate
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 def test_items_inside_long_documents(spark):
@@ -25,7 +25,7 @@ def test_items_inside_long_documents(spark):
         docs.append((i, " ".join(prose(pick.randrange(900)) + words + prose(pick.randrange(900))), 2))
     docs.append(docs[-1])
     wanted = sorted(((d, i, round(len(a & b) / len(a), 6)) for d, t, _ in docs for i, s in items
-                     if (a := shingles(s)) and len(a & (b := shingles(t))) >= 0.8 * len(a)), key=str)
+                     if (a := shingles(s)) and len(a & (b := shingles(t, len(min(a))))) >= 0.8 * len(a)), key=str)
     frame = spark.createDataFrame(docs, "doc_id long, text string, item_id long")
     bench = spark.createDataFrame(items, "item_id long, text string")
     for characters in (10_000, 100):
@@ -36,3 +36,14 @@ def test_items_inside_long_documents(spark):
     leaks = {d for d, _, _ in wanted if d is not None}
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(d or -1 for d, _, _ in docs if d not in leaks or d is None)
     assert decontaminate.contained_items(frame, bench.limit(0)).collect() == []
+
+
+def test_very_short_items_are_never_missed():
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(4000)]
+    for size in (1, 2, 4, 5, 6):
+        items = [(i, " ".join(words[i * size: (i + 1) * size])) for i in range(300)]
+        held = decontaminate.Items(items)
+        for i, text in items:
+            around = [" ".join(f"x{pick.randrange(9000)}" for _ in range(40)) for _ in range(2)]
+            assert list(held.inside(f"{around[0]} {text}, {around[1]}", 0.8)) == [(i, 1.0)]
