@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.rolling import BYTE_HASHES, Stretches
-from campusflow.llm.tables import read_corpus_table
+from campusflow.llm.tables import number_rows, read_corpus_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -175,10 +175,10 @@ def find_block(docs: DataFrame, held, share: float, schema: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = CONTAINMENT) -> DataFrame:
-    """The documents that hold no benchmark item; columns as before.  Rows
-    that share an id go or stay together, and rows without one stay."""
-    found = contained_items(docs, items, share).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows whose text holds no benchmark item; columns as before."""
+    rows = number_rows(docs)
+    found = contained_items(rows.selectExpr("row doc_id", "doc.text text"), items, share).selectExpr("doc_id row").distinct()
+    return rows.join(found, "row", "left_anti").select("doc.*")
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

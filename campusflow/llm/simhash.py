@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
-from campusflow.llm.tables import read_corpus_table, save_step
+from campusflow.llm.tables import number_rows, read_corpus_table, save_step
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -144,12 +144,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select("doc_id", "fingerprint", "component_id"))
 
 
-def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """Drop all rows but the one with the smallest ``doc_id`` of each group of
-    near duplicates.  Rows that share an id go or stay together, and rows
-    without one stay."""
-    others = near_duplicates(docs, **options).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Drop all rows but one of each group of near duplicates: one with the
+    smallest ``doc_id``, or any if none has an id."""
+    rows = number_rows(docs)
+    groups = near_duplicates(rows.select("row", F.col("doc")[text].alias("text")), doc_id="row", **options)
+    order = F.struct(F.col("doc")[doc_id].isNull(), F.col("doc")[doc_id], "row")
+    kept = (groups.selectExpr("doc_id row", "component_id").join(rows.select("row", order.alias("order")), "row")
+            .groupBy("component_id").agg(F.min("order").alias("least")).select("least.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,10 @@ def test_items_inside_long_documents(spark):
         assert sorted(((d, i, round(c, 6)) for d, i, c in found), key=str) == wanted
     kept = decontaminate.drop_contaminated(frame, bench)
     assert kept.columns == frame.columns
-    leaks = {d for d, _, _ in wanted if d is not None}
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(d or -1 for d, _, _ in docs if d not in leaks or d is None)
+    leaks = {d for d, _, _ in wanted}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _, _ in docs if d not in leaks)
+    shared = spark.createDataFrame([(1, items[5][1]), (1, "clean"), (None, items[5][1])], "doc_id long, text string")
+    assert decontaminate.drop_contaminated(shared, bench).collect() == [(1, "clean")]
     assert decontaminate.contained_items(frame, bench.limit(0)).collect() == []
 
 

@@ -79,11 +79,11 @@ def test_every_close_pair_shares_an_entry_and_chains_are_followed():
 
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(5, "a b c d e", "x"), (3, "a b c d e", "y"), (3, "a b c d e", "y"), (None, "q", "z"),
-                                  (9, None, None), (8, "", None)], "doc_id long, text string, component_id string")
+                                  (None, "q", "z"), (None, "a b c d e", "z"), (9, None, None), (8, "", None)], "doc_id long, text string, component_id string")
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted(
-        [(3, "a b c d e", "y"), (3, "a b c d e", "y"), (None, "q", "z"), (8, "", None)], key=str)
+        [(3, "a b c d e", "y"), (None, "q", "z"), (8, "", None)], key=str)
     assert simhash.keep_one_of_each_group(docs.limit(0)).collect() == []
 
 
