@@ -16,12 +16,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A folder of its own under the shared checkpoint folder."""
+    return f"{shared_dir(spark)}/steps/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks, however small they are, as each makes much work."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def save_step(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read
     it back, so that later steps neither recompute it nor depend on executors
     that may be lost."""
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/steps/{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
