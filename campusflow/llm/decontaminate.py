@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +41,18 @@ FEW_SHINGLES = 8
 ITEM_CHARACTERS = 8_000_000
 #: Leading bits of a hash by which most shingles that no item has are told.
 LEADING_BITS = 20
-#: 1 for bytes of words: letters, digits and all characters beyond ASCII.
+#: Spaces, punctuation and other signs beyond ASCII, which part words as well.
+SIGNS = regex.compile(r"[^\x00-\x7F\w]+")
+#: 1 for bytes of words: letters and digits, and what is left beyond ASCII.
 IN_WORDS = np.array([b > 127 or chr(b).isalnum() for b in range(256)], np.int8)
 
 
 def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Hashes of a text's lower-cased word shingles in order; white space and
-    ASCII punctuation part words.  A text with fewer words is one shingle, and
+    """Hashes of a text's lower-cased word shingles in order; whatever is no
+    letter or digit parts words.  A text with fewer words is one shingle, and
     one without words has none."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8)
+    text = (text or "").lower()
+    data = np.frombuffer((text if text.isascii() else SIGNS.sub(" ", text)).encode(), np.uint8)
     edges = np.flatnonzero(np.diff(IN_WORDS[data], prepend=np.int8(0), append=np.int8(0)))
     if not len(edges):
         return np.zeros(0, np.uint64)

@@ -49,3 +49,11 @@ def test_very_short_items_are_never_missed():
         for i, text in items:
             around = [" ".join(f"x{pick.randrange(9000)}" for _ in range(40)) for _ in range(2)]
             assert list(held.inside(f"{around[0]} {text}, {around[1]}", 0.8)) == [(i, 1.0)]
+
+
+def test_signs_beyond_ascii_part_words():
+    plain = "the river rose again on monday and the lower town was cut off from both of its bridges until"
+    words = plain.split()
+    fancy = "\u201cThe\xa0river rose\u2014again on\u2009Monday\u201d and\u2026 " + " ".join(words[7:])
+    for item, text in ((plain, fancy), (fancy, plain)):
+        assert list(decontaminate.Items([(1, item)]).inside(f"x y {text} z", 0.8)) == [(1, 1.0)]
