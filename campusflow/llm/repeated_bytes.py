@@ -5,16 +5,16 @@ anywhere else.  Suffix arrays find such windows, but one over a whole corpus
 fits no machine, so texts are first dealt out by content.  Each window belongs
 to the stretch of 64 bytes in it with the least hash, its anchor.  Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so a
-text falls into pieces, one per anchor:
-
-* pieces that occur twice as a whole are repeated, and need only be counted;
-* of those left, only pieces whose anchor also stands in a different piece can
-  hold repeated windows.  One copy of each goes to the task of its anchor,
-  which builds a suffix array over its pieces in bounded blocks.
-
-An anchor with more different pieces than fit a block, such as the rim of a
-passage that a third of all documents quote, has its windows counted by hash
-instead, which spreads them over all tasks.
+text falls into pieces, one per anchor.  Of equal pieces one goes to the task of
+its anchor, with a mark that it occurs more than once.  The task builds a suffix
+array over its pieces in bounded blocks, and the ranges of windows found in a
+piece hold for all places where it stands.
+
+An anchor may have more different pieces than fit a block, such as the rim of a
+passage that a third of all documents quote.  Their windows are then dealt out
+by where in them the anchor stands, and by all the bytes around it that such
+windows have in common.  What differs in those bytes parts, and the rest is dealt
+out again, until the groups fit.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ from campusflow.llm.tables import number_rows, read_corpus_table, save_step
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 64
-#: Different pieces of one anchor that a suffix array takes.
-PIECES_TOGETHER = 1000
+#: Different pieces of one anchor that go to one task, and the cells by which more are dealt out.
+PIECES_TOGETHER, CELLS = 1000, 8
 BLOCK_BYTES = 1 << 21
 
 
@@ -48,7 +49,7 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Pieces of a text: first and last window start, hashes of anchor and piece."""
+    """Pieces of a text: first and last window start, place of the anchor, hashes of anchor and piece."""
     hashes = Stretches(BYTE_HASHES[np.frombuffer(text, np.uint8)])
     at = np.arange(len(text) - ANCHOR_BYTES + 1)
     anchors = hashes.hash(at, at + ANCHOR_BYTES)
@@ -57,12 +58,12 @@ def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     chosen = (least_in_windows(ranked, length - ANCHOR_BYTES + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(first[1:], len(chosen)) - 1
-    return first, last, anchors[chosen[first]], hashes.hash(first, last + length)
+    return first, last, chosen[first], anchors[chosen[first]], hashes.hash(first, last + length)
 
 
 def find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+        columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(6)]
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = (text.as_py() or "").encode()
             if len(text) >= length:
@@ -70,71 +71,97 @@ def find_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                 for column, values in zip(columns, (np.full(len(found[0]), row), *found)):
                     column.append(values.view(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                         ["row", "first", "last", "anchor", "piece"])
+                                         ["row", "first", "last", "at", "key", "piece"])
 
 
 def search_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of pieces that come sorted by anchor, as ranges of starts."""
+    """Repeated windows of pieces that come sorted by key, as ranges of starts."""
     def search(held: list[tuple]) -> pa.RecordBatch:
-        text = np.frombuffer(b"".join(p[3] for p in held), np.uint8)
-        ends = np.cumsum([len(p[3]) for p in held], dtype=np.int64)
-        starts = np.zeros(len(text) + 1, np.int64)
-        begins = ends - [len(p[3]) for p in held] if held else ends
-        np.add.at(starts, begins, 1)
-        np.add.at(starts, ends - length + 1, -1)
-        found = repeated_starts(text, np.cumsum(starts[:-1]) > 0, length) if len(text) else np.zeros(0, bool)
-        rows, first, last = [], [], []
-        for (_, row, at, _), begin, end in zip(held, begins, ends):
-            edges = np.flatnonzero(np.diff(found[begin:end - length + 1].astype(np.int8), prepend=0, append=0))
-            first += (at + edges[::2]).tolist()
-            last += (at + edges[1::2] - 1).tolist()
-            rows += [row] * (len(edges) // 2)
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (rows, first, last)], ["row", "first", "last"])
+        sizes = np.array([len(p[3]) for p in held], np.int64)
+        text, ends = np.frombuffer(b"".join(p[3] for p in held), np.uint8), np.cumsum(sizes)
+        inside = np.arange(len(text)) < np.repeat(ends - length + 1, sizes)
+        found = repeated_starts(text, inside, np.repeat(np.array([p[2] for p in held], bool), sizes), length)
+        edges = np.flatnonzero(np.diff(found.astype(np.int8), prepend=np.int8(0), append=np.int8(0)))
+        of = np.searchsorted(ends, edges[::2], "right")
+        begins = (ends - sizes)[of]
+        keys, pieces = (np.array([p[i] for p in held], np.int64)[of] for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, pieces, edges[::2] - begins, edges[1::2] - 1 - begins)],
+                                          ["key", "piece", "from", "to"])
 
     held, size = [], 0
     for batch in batches:
-        for piece in zip(*(c.to_pylist() for c in batch.columns)):
+        for piece in zip(*(batch[c].to_pylist() for c in ("key", "piece", "repeated", "text"))):
             if size > BLOCK_BYTES and piece[0] != held[-1][0]:
                 yield search(held)
                 held, size = [], 0
             held.append(piece)
             size += len(piece[3])
-    yield search(held)
+    if held:
+        yield search(held)
 
 
-def hash_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A row for each window of the pieces."""
+def deal_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Cut pieces by the place of the anchor in their windows.
+
+    ``low`` to ``high`` are the places that occur; each of their cells gives a
+    smaller piece, whose key is the hash of what all such windows have in common.
+    """
+    names = ["of_key", "of_piece", "shift", "key", "piece", "repeated", "at", "low", "high", "text"]
     for batch in batches:
-        for row, first, text in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-            at = np.arange(len(text) - length + 1)
-            hashes = Stretches(BYTE_HASHES[np.frombuffer(text, np.uint8)]).hash(at, at + length)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at + first),
-                                              pa.array(hashes.view(np.int64))], ["row", "first", "window"])
+        rows = []
+        for key, piece, repeated, at, low, high, text in zip(*(batch[c].to_pylist() for c in (
+                "key", "piece", "repeated", "at", "low", "high", "text"))):
+            step = -(-(high - low + 1) // CELLS)
+            for least in range(low, high + 1, step):
+                most = min(least + step - 1, high)
+                first, last = max(0, at - most), min(len(text) - length, at - least)
+                if first <= last:
+                    common, part = text[at - least: at - most + length], text[first: last + length]
+                    rows.append((key, piece, first, xxhash.xxh64_intdigest(common) - (1 << 63), xxhash.xxh64_intdigest(part) - (1 << 63),
+                                 repeated, at - first, least, most, part))
+        kinds = [pa.int64()] * 5 + [pa.bool_()] + [pa.int64()] * 3 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+
+def with_company(pieces: DataFrame) -> DataFrame:
+    """The pieces that may hold repeats, with the number of ``pieces`` of their key."""
+    keys = pieces.groupBy("key").agg(F.count("*").alias("pieces"), F.max("repeated").alias("any"))
+    return pieces.join(keys.where("pieces > 1 or any").drop("any"), "key")
+
+
+def repeats_in_pieces(sized: DataFrame, length: int) -> DataFrame:
+    """Ranges of repeated windows, ``from`` and ``to``, in different pieces, each
+    known by ``key`` and ``piece``; equal windows have equal keys."""
+    sized = save_step(sized)
+    found = (sized.where(F.col("pieces") <= PIECES_TOGETHER).select("key", "piece", "repeated", "text")
+             .repartition("key").sortWithinPartitions("key")
+             .mapInArrow(lambda b: search_pieces(b, length), "key long, piece long, from long, to long"))
+    many = sized.where(F.col("pieces") > PIECES_TOGETHER)
+    if many.isEmpty():
+        return found
+    dealt = save_step(many.drop("pieces").mapInArrow(lambda b: deal_windows(b, length), (
+        "of_key long, of_piece long, shift long, key long, piece long, repeated boolean, at long, low long, high long, text binary")))
+    parts = dealt.groupBy("key", "piece").agg((F.max("repeated") | (F.count("*") > 1)).alias("repeated"),
+                                              F.min(F.struct("at", "low", "high", "text")).alias("one"))
+    inner = repeats_in_pieces(with_company(parts.select("key", "piece", "repeated", "one.*")), length)
+    return found.unionByName(dealt.drop("text").join(inner, ["key", "piece"]).select(
+        F.col("of_key").alias("key"), F.col("of_piece").alias("piece"), (F.col("shift") + F.col("from")).alias("from"),
+        (F.col("shift") + F.col("to")).alias("to")))
 
 
 def repeated_windows(numbered: DataFrame, length: int) -> DataFrame:
     """Ranges of repeated windows in each row: ``row``, ``first`` and ``last`` start."""
     texts = numbered.select("row", "doc.text")
     pieces = save_step(texts.mapInArrow(lambda b: find_pieces(b, length),
-                                        "row long, first long, last long, anchor long, piece long"))
-    different = save_step(pieces.groupBy("anchor", "piece").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "first", "last")).alias("one")))
-    whole = pieces.join(different.where("times > 1").select("anchor", "piece"), ["anchor", "piece"]).select(
-        "row", "first", "last")
-
-    shared = different.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
-    wanted = (different.join(shared, "anchor").select("one.*", "anchor", "pieces")
-              .groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "pieces")).alias("cuts")))
-    cut = save_step(texts.join(wanted, "row").select("row", F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("cut"))
-                    .selectExpr("cut.anchor", "row", "cut.first",
-                                f"substring(text, int(cut.first + 1), int(cut.last - cut.first + {length})) text",
-                                "cut.pieces"))
-    few = (cut.where(F.col("pieces") <= PIECES_TOGETHER).drop("pieces").repartition("anchor").sortWithinPartitions("anchor")
-           .mapInArrow(lambda b: search_pieces(b, length), "row long, first long, last long"))
-    windows = save_step(cut.where(F.col("pieces") > PIECES_TOGETHER).drop("pieces").mapInArrow(
-        lambda b: hash_windows(b, length), "row long, first long, window long"))
-    many = windows.join(windows.groupBy("window").count().where("count > 1"), "window").selectExpr("row", "first", "first last")
-    return whole.unionByName(few).unionByName(many)
+                                        "row long, first long, last long, at long, key long, piece long"))
+    different = save_step(pieces.groupBy("key", "piece").agg(
+        (F.count("*") > 1).alias("repeated"), F.min(F.struct("row", "first", "last", "at")).alias("one")))
+    wanted = (with_company(different).select("one.*", "key", "piece", "repeated", "pieces").groupBy("row")
+              .agg(F.collect_list(F.struct("first", "last", "at", "key", "piece", "repeated", "pieces")).alias("cuts")))
+    cut = (texts.join(wanted, "row").select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("cut"))
+           .selectExpr("cut.key", "cut.piece", "cut.repeated", "cut.pieces", "cut.at - cut.first at", "0L low", f"{length - ANCHOR_BYTES}L high",
+                       f"substring(text, int(cut.first + 1), int(cut.last - cut.first + {length})) text"))
+    return pieces.join(repeats_in_pieces(cut, length), ["key", "piece"]).selectExpr("row", "first + from first", "first + to last")
 
 
 def cut_ranges(text: bytes, ranges: list, length: int) -> tuple[bytes, list[dict]]:

@@ -84,10 +84,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of the marked ``starts`` begin ``length`` bytes that also begin at
-    another marked start: neighbours in the suffix array with so long a common
-    prefix.  Returns a mask over ``text``."""
+def repeated_starts(text: np.ndarray, starts: np.ndarray, again: np.ndarray, length: int) -> np.ndarray:
+    """Which of the marked ``starts`` begin ``length`` bytes that begin more than
+    once: neighbours in the suffix array with so long a common prefix, and
+    suffixes that stand for several, marked in ``again``.  Returns a mask over
+    ``text``."""
     order = suffix_array(text, length)
     order = order[starts[order]]
     words = eight_bytes(text, length)
@@ -96,4 +97,5 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.nda
         equal = equal[words[order[equal] + offset] == words[order[equal + 1] + offset]]
     marked = np.zeros(len(text), bool)
     marked[order[equal]] = marked[order[equal + 1]] = True
+    marked[order[again[order]]] = True
     return marked

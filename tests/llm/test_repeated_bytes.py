@@ -37,6 +37,7 @@ def test_passages_copies_and_runs(spark, tmp_path, monkeypatch, together):
         return "".join(pick.choices("abcdé \n", k=size))
     passage, page = prose(900), prose(3000)
     texts = [None, "", "short", "x" * 399, "x" * 1500, "ab" * 700, page, page, page[:1500] + "!" + page[1500:]]
+    texts += [prose(500) + passage[:450] + prose(500) for _ in range(9)]
     texts += [prose(pick.randrange(600)) + passage[pick.randrange(90):] + prose(pick.randrange(600)) for _ in range(12)]
     rows = [(i if i else None, t, "x") for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, row string").write.parquet(f"{tmp_path}/documents.parquet")

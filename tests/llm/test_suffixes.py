@@ -25,4 +25,6 @@ def test_order_and_repeats(letters):
             starts = np.arange(len(text)) + length <= len(text)
             times = Counter(text[i:i + length] for i in np.flatnonzero(starts))
             expected = [s and times[text[i:i + length]] > 1 for i, s in enumerate(starts.tolist())]
-            assert repeated_starts(array, starts, length).tolist() == expected
+            again = np.arange(len(text)) % 9 == 4
+            assert repeated_starts(array, starts, again & False, length).tolist() == expected
+            assert repeated_starts(array, starts, again, length).tolist() == (np.array(expected, bool) | again & starts).tolist()
