@@ -123,3 +123,26 @@ def shortest_hops(edges: DataFrame, source: str) -> DataFrame:
         reached = reached.unionByName(step).checkpoint()
         frontier = step
     return reached
+
+
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The connected group of every node, named by its smallest node.
+
+    ``nodes`` has ``node``; ``edges`` has ``a`` and ``b``, in either direction.
+    Edges of nodes that aren't listed are left out.  Each round takes the
+    least name among a node's neighbours, then the name of that name, so long
+    chains shrink fast.  Returns ``node, group``.
+    """
+    listed = nodes.select(F.col("node").alias("a"))
+    edges = edges.join(listed, "a", "left_semi").join(listed.withColumnRenamed("a", "b"), "b", "left_semi").select("a", "b")
+    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    groups = nodes.select("node", F.col("node").alias("group"))
+    while True:
+        least = edges.join(groups, edges["b"] == groups["node"]).groupBy("a").agg(F.min("group").alias("least"))
+        nearer = groups.join(least, groups["node"] == least["a"], "left").select(
+            "node", F.col("group").alias("before"), F.least("group", "least").alias("group")).checkpoint()
+        names = nearer.select(F.col("node").alias("name"), F.col("group").alias("further"))
+        found = nearer.join(names, F.col("group") == F.col("name")).select("node", "before", F.col("further").alias("group")).checkpoint()
+        groups = found.select("node", "group")
+        if found.where("group <> before").isEmpty():
+            return groups

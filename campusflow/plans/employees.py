@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.expressions import equals_date, first_match
+from campusflow.operators.history import add_nearest
 from campusflow.operators.relational import top_k
 from campusflow.operators.sketches import approx_quantiles
 from campusflow.session import run_dir, unique_name
@@ -237,6 +238,14 @@ def pay_history_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
                            load_table(spark, data_dir, "titles"))
 
 
+def pay_at_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each employee earned when a title began, and after the next pay change."""
+    titles = load_table(spark, data_dir, "titles").select("emp_no", "title", "from_date")
+    return add_nearest(titles, load_table(spark, data_dir, "salaries"), "emp_no", "from_date",
+                       before={"salary": F.col("salary"), "paid_since": F.col("from_date")},
+                       after={"next_salary": F.col("salary")})
+
+
 def current_salaries(spark: SparkSession, data_dir: str, open_end: str = OPEN_END) -> DataFrame:
     """Salary rows still in force."""
     return in_force(load_table(spark, data_dir, "salaries"), open_end).select(
@@ -307,6 +316,13 @@ FROM salaries s LEFT JOIN titles t
  AND (t.to_date IS NULL OR (s.from_date < t.to_date AND t.from_date < t.to_date))
 """
 
+PAY_AT_PROMOTION_SQL = """
+SELECT t.emp_no, t.title, t.from_date, b.salary, b.from_date AS paid_since, a.salary AS next_salary
+FROM titles t
+ASOF LEFT JOIN salaries b ON t.emp_no = b.emp_no AND t.from_date >= b.from_date
+ASOF LEFT JOIN salaries a ON t.emp_no = a.emp_no AND t.from_date < a.from_date
+"""
+
 EMPLOYEE_DB_OFFLOAD_SQL = """
 SELECT 'employees' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written, 0 AS rows_rejected
 FROM employees

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from campusflow.plans import bikes, devices, employees, fire, flights
+from campusflow.plans import bikes, call_patterns, devices, employees, fire, flights
 from campusflow.sources.tables import load_table
 from campusflow.streaming import jobs as streams
 from tests.conftest import as_bag, duck
@@ -32,6 +32,9 @@ CASES = [
     (fire.dispatches_by_unit_type_year, fire.DISPATCHES_BY_UNIT_TYPE_YEAR_SQL),
     (fire.dispatches_by_hour, fire.DISPATCHES_BY_HOUR_SQL),
     (fire.calls_partitioned_export, fire.CALLS_PARTITIONED_EXPORT_SQL),
+    (call_patterns.calls_city_cleanup, call_patterns.CALLS_CITY_CLEANUP_SQL),
+    (call_patterns.repeat_calls_nearby, call_patterns.REPEAT_CALLS_NEARBY_SQL),
+    (call_patterns.yearly_station_report, call_patterns.YEARLY_STATION_REPORT_SQL),
     (devices.low_battery_devices, devices.LOW_BATTERY_DEVICES_SQL),
     (devices.co2_by_country, devices.CO2_BY_COUNTRY_SQL),
     (devices.sensor_ranges, devices.SENSOR_RANGES_SQL),
@@ -58,6 +61,7 @@ CASES = [
     (employees.latest_salary_per_employee, employees.LATEST_SALARY_PER_EMPLOYEE_SQL),
     (employees.salary_band_counts, employees.SALARY_BAND_COUNTS_SQL),
     (employees.pay_history_with_titles, employees.PAY_HISTORY_WITH_TITLES_SQL),
+    (employees.pay_at_promotion, employees.PAY_AT_PROMOTION_SQL),
     (streams.co2_stream_by_country, streams.CO2_STREAM_BY_COUNTRY_SQL),
     (streams.calls_stream_weekly_counts, streams.CALLS_STREAM_WEEKLY_COUNTS_SQL),
     (streams.delay_band_stream_counts, streams.DELAY_BAND_STREAM_COUNTS_SQL),
@@ -73,6 +77,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "calls_city_cleanup", "repeat_calls_nearby", "yearly_station_report", "pay_at_promotion",
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
     "bike_relocations", "peak_trips_under_way", "device_silences", "pay_history_with_titles",
     "station_net_flow", "dispatches_by_hour", "on_time_performance_by_origin",

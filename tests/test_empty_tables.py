@@ -7,8 +7,9 @@ import tempfile
 
 import pytest
 
-from campusflow.plans import bikes, devices, employees, fire, flights
+from campusflow.plans import bikes, call_patterns, devices, employees, fire, flights
 from campusflow.sources.schemas import DATASET_DDL
+from campusflow.streaming import device_watch
 from campusflow.streaming import jobs as streams
 
 
@@ -24,7 +25,9 @@ def empty_dir(spark) -> str:
 
 
 JOBS = [bikes.bike_relocations, bikes.peak_trips_under_way, devices.device_silences,
-        employees.pay_history_with_titles,
+        employees.pay_history_with_titles, employees.pay_at_promotion,
+        call_patterns.calls_city_cleanup, call_patterns.repeat_calls_nearby, call_patterns.units_sent_together,
+        call_patterns.yearly_station_report, device_watch.device_offline_alerts, device_watch.device_sessions_stream,
         bikes.usertype_classifier, bikes.station_pagerank, bikes.trips_ingest_validated,
         bikes.busiest_routes, fire.call_priority_classifier, fire.calls_partitioned_export,
         fire.top_neighborhoods_from_table, devices.device_location_clusters,
