@@ -4,10 +4,11 @@
    give, and cut into blocks.  Its target is its share by weight of as many
    words as all texts have.  No source may be repeated more than a few times;
    what is cut off there goes to the others.
-2. Each output shard draws how many of its slots go to which source.  The
-   counts are multinomial, given that all shards together meet the targets.
-3. A source's slots are numbered through over the shards.  Each pass over a
-   source maps the numbers to its blocks by another pseudorandom permutation.
+2. Each source has as many slots as its target takes, and every slot draws its
+   output shard.  So the sources' counts in a shard are multinomial, while all
+   shards together meet the targets.
+3. Each pass over a source maps its slots to its blocks by another pseudorandom
+   permutation.
 4. Slots and blocks are joined by source and block number.
 
 Every random choice is a hash of a number, so that a rerun gives the same mix.
@@ -28,7 +29,7 @@ MAX_PASSES = 3
 #: Texts of one source whose places are summed up in one task.
 TEXTS_TOGETHER = 50_000
 SLOTS_TOGETHER = 10_000
-SWAPS = 24
+SWAPS = 16
 
 
 def count_words(text: Column) -> Column:
@@ -74,31 +75,19 @@ def set_targets(texts: DataFrame, weight: Column, max_passes: int = MAX_PASSES)
 def draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """The slots of all shards: ``shard``, ``place`` (which orders the slots of a
     shard), ``number`` of the source, ``block``, and how many ``words`` to take."""
-    size, whole = F.col("source_size"), F.floor(F.col("source_size") / block_words)
-    blocks, wanted = F.ceil(size / block_words), F.round("target").cast("long")
-    rest = F.ceil(wanted % size / block_words)
-    sources = (sources.where("source_size > 0").withColumn("wanted", wanted)
-               .withColumn("slots", F.floor(wanted / size) * blocks + rest).where("slots > 0"))
-    by_number = Window.orderBy("number")
-    sources = (sources.withColumn("before", F.sum("slots").over(by_number) - F.col("slots"))
-               .withColumn("all", F.sum("slots").over(by_number.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-
-    together = F.lit(SLOTS_TOGETHER)
-    parts = sources.select("number", "slots", "before", "all", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, together.cast("long"))).alias("from"))
-    drawn = spread(parts, "number", "from").select("number", "before", "all", F.explode(
-        F.sequence("from", F.least(F.col("from") + together, "slots") - 1)).alias("ticket"))
-    shard = F.floor(permuted(F.col("before") + F.col("ticket"), F.col("all"), F.lit(seed)) / shard_blocks)
-    counts = drawn.groupBy("number", shard.alias("shard")).agg(F.count("*").alias("count"))
-
-    counts = counts.withColumn("end", F.sum("count").over(Window.partitionBy("number").orderBy("shard")))
-    slots = spread(counts.join(sources.select("number", "source_size", "wanted"), "number"), "number", "shard").select(
-        "number", "shard", "source_size", "wanted", F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1)).alias("slot"))
-    turn, at = F.floor(F.col("slot") / blocks), F.col("slot") % blocks
+    every = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sources = (sources.where("source_size > 0").withColumn("wanted", F.round("target").cast("long"))
+               .withColumn("whole", F.floor(F.col("source_size") / block_words)).withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+               .withColumn("slots", F.expr("wanted div source_size") * F.col("blocks") + F.ceil(F.expr("wanted % source_size") / block_words))
+               .where("slots > 0").withColumn("shards", F.ceil(F.sum("slots").over(every) / shard_blocks)))
+    parts = sources.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_TOGETHER).cast("long"))))
+    slots = (spread(parts, "number", "from").withColumn("slot", F.explode(F.sequence("from", F.least(F.col("from") + SLOTS_TOGETHER, "slots") - 1)))
+             .withColumn("pass", F.expr("slot div blocks")).withColumn("at", F.expr("slot % blocks")))
     # The last block of a source may be shorter, and so comes last in each pass.
-    block = F.when(at < whole, permuted(at, F.greatest(whole, F.lit(1)), F.lit(seed), F.col("number"), turn)).otherwise(at)
-    return slots.select("shard", F.xxhash64(F.lit(seed), "number", "slot").alias("place"), "number", block.alias("block"),
-                        F.least(F.lit(block_words), F.col("wanted") - turn * size - at * block_words).alias("words"))
+    block = F.when(F.col("at") < F.col("whole"), permuted(F.col("at"), F.col("whole"), F.lit(seed), F.col("number"), F.col("pass"))).otherwise(F.col("at"))
+    return slots.select(F.pmod(F.xxhash64(F.lit(seed), "slot", "number"), "shards").alias("shard"),
+                        F.xxhash64(F.lit(seed), "number", "slot").alias("place"), "number", block.alias("block"),
+                        F.least(F.lit(block_words), F.col("wanted") - F.col("pass") * F.col("source_size") - F.col("at") * block_words).alias("words"))
 
 
 def pack_blocks(texts: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:

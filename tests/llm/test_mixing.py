@@ -77,5 +77,5 @@ def test_blocks_hold_the_texts_words(spark):
     inside = [(a, b) for block in blocks for a, b in zip(block.text.split(" "), block.text.split(" ")[1:]) if a[:3] == b[:3]]
     assert len(inside) > 500 and len(set(inside) - following) < 60
     per_shard = Counter(b.shard for b in blocks)
-    assert set(per_shard) == set(range(len(per_shard))) and all(per_shard[s] == 20 for s in range(len(per_shard) - 1))
+    assert set(per_shard) == set(range(-(-len(blocks) // 20))) and max(per_shard.values()) < 40
     assert mixing.mix_texts(docs.limit(0), F.lit(1)).collect() == []
