@@ -8,7 +8,8 @@ windows have equal anchors, and neighbouring windows mostly share theirs, so a
 text falls into pieces, one per anchor.  Of equal pieces one goes to the task of
 its anchor, with a mark that it occurs more than once.  The task builds a suffix
 array over its pieces in bounded blocks, and the ranges of windows found in a
-piece hold for all places where it stands.
+piece hold for all places where it stands.  A piece whose anchor stands in no
+other piece has nothing to be sorted with: it is repeated as a whole or not at all.
 
 An anchor may have more different pieces than fit a block, such as the rim of a
 passage that a third of all documents quote.  Their windows are then dealt out
@@ -156,12 +157,14 @@ def repeated_windows(numbered: DataFrame, length: int) -> DataFrame:
                                         "row long, first long, last long, at long, key long, piece long"))
     different = save_step(pieces.groupBy("key", "piece").agg(
         (F.count("*") > 1).alias("repeated"), F.min(F.struct("row", "first", "last", "at")).alias("one")))
-    wanted = (with_company(different).select("one.*", "key", "piece", "repeated", "pieces").groupBy("row")
+    grouped = save_step(with_company(different))
+    alone = grouped.where("pieces = 1").selectExpr("key", "piece", "0L from", "one.last - one.first to")
+    wanted = (grouped.where("pieces > 1").select("one.*", "key", "piece", "repeated", "pieces").groupBy("row")
               .agg(F.collect_list(F.struct("first", "last", "at", "key", "piece", "repeated", "pieces")).alias("cuts")))
     cut = (texts.join(wanted, "row").select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("cut"))
            .selectExpr("cut.key", "cut.piece", "cut.repeated", "cut.pieces", "cut.at - cut.first at", "0L low", f"{length - ANCHOR_BYTES}L high",
                        f"substring(text, int(cut.first + 1), int(cut.last - cut.first + {length})) text"))
-    return pieces.join(repeats_in_pieces(cut, length), ["key", "piece"]).selectExpr("row", "first + from first", "first + to last")
+    return pieces.join(repeats_in_pieces(cut, length).unionByName(alone), ["key", "piece"]).selectExpr("row", "first + from first", "first + to last")
 
 
 def cut_ranges(text: bytes, ranges: list, length: int) -> tuple[bytes, list[dict]]:
