@@ -36,7 +36,7 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 64
 #: Different pieces of one anchor that go to one task, and the cells by which more are dealt out.
 PIECES_TOGETHER, CELLS = 1000, 8
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
