@@ -4,8 +4,8 @@ Anchors are hashed only at positions whose remainder by a period lies in a
 difference cover.  For any two positions some common shift below the period
 takes both to such a remainder, so two equal windows always hold an equal
 anchor at the same distance from their starts.  Only windows around anchors
-that occur twice are then extended to their whole length and compared, by two
-hashes.
+that occur twice are then extended to their whole length and compared, by hashes
+of 96 bits.
 
 Hashes are compared in buckets.  A task sends each of its hashes to its bucket
 once, packed with the others, and settles by itself what it has seen twice.  So
@@ -47,12 +47,23 @@ def hash_stretches(text: bytes, length: int, places: Callable[[int], np.ndarray]
     return at, np.array([Stretches(w).hash(at, at + length) for w in mixed[:hashes]])
 
 
+def as_bytes(hashes: np.ndarray) -> bytes:
+    """Of a second hash, half is enough."""
+    return b"".join(h.astype(kind).tobytes() for h, kind in zip(hashes, (np.uint64, np.uint32)))
+
+
+def from_bytes(data: bytes, hashes: int) -> np.ndarray:
+    count = len(data) // (8 if hashes == 1 else 12)
+    kinds = ((np.uint64, 0), (np.uint32, 8 * count))[:hashes]
+    return np.array([np.frombuffer(data, kind, count, start) for kind, start in kinds]).astype(np.uint64)
+
+
 def pack(bucket: np.ndarray, hashes: np.ndarray, rows: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
     """One row per bucket, which holds its hashes and where they stand as bytes."""
     order = np.argsort(bucket, kind="stable")
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     for part in (order[a:b] for a, b in zip(edges, edges[1:])):
-        yield int(bucket[part[0]]), hashes[:, part].tobytes(), rows[part].tobytes(), places[part].tobytes()
+        yield int(bucket[part[0]]), as_bytes(hashes[:, part]), rows[part].tobytes(), places[part].tobytes()
 
 
 def send_hashes(batches: Iterator[pa.RecordBatch], length: int, buckets: int, hashes: int) -> Iterator[pa.RecordBatch]:
@@ -86,15 +97,11 @@ def meet_in_buckets(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[
     def search(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         known, sent = [p for p in held if not p[1]], [p for p in held if p[1]]
         where = [[np.frombuffer(b"".join(p[i] for p in part), kind) for i, kind in ((2, np.int64), (3, np.int32))] for part in (known, sent)]
-        values = np.concatenate([np.zeros((hashes, 0), np.uint64), *(np.frombuffer(p[1], np.uint64).reshape(hashes, -1) for p in sent)], axis=1)
+        values = np.concatenate([np.zeros((hashes, 0), np.uint64), *(from_bytes(p[1], hashes) for p in sent)], axis=1)
         order = np.lexsort(values)
         same = np.append((values[:, order[1:]] == values[:, order[:-1]]).all(axis=0), False)[: len(order)]
         same[1:] |= same[:-1].copy()
-        rows, places = (np.concatenate((k, s[order[same]])) for k, s in zip(*where))
-        order = np.argsort(rows, kind="stable")
-        edges = np.flatnonzero(np.diff(rows[order], prepend=-1, append=-1)) if len(rows) else np.zeros(1, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(rows[order[edges[:-1]]]), pa.ListArray.from_arrays(edges.astype(np.int32), places[order])],
-                                         ["row", "places"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((k, s[order[same]]))) for k, s in zip(*where)], ["row", "place"])
 
     held: list[tuple] = []
     for batch in batches:
@@ -124,8 +131,8 @@ def repeated_places(texts: DataFrame, length: int, buckets: int, hashes: int) ->
     """Places of stretches that occur more than once, a list per row."""
     sent = texts.mapInArrow(lambda b: send_hashes(b, length, buckets, hashes), "bucket long, hashes binary, rows binary, places binary")
     met = (sent.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-           .mapInArrow(lambda b: meet_in_buckets(b, hashes), "row long, places array<int>"))
-    return met.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+           .mapInArrow(lambda b: meet_in_buckets(b, hashes), "row long, place int"))
+    return met.groupBy("row").agg(F.collect_list("place").alias("places"))
 
 
 def kept_words(text: bytes, windows: np.ndarray, length: int) -> tuple[int, int, str]:

@@ -32,7 +32,7 @@ def save_step(df: DataFrame) -> DataFrame:
     that may be lost."""
     spark = df.sparkSession
     path = new_folder(spark)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
