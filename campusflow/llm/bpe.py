@@ -18,6 +18,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -206,19 +207,27 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     return F.arrow_udf(lambda lists: decode_ids(lists, word_encoder(vocabulary)), "string")(ids)
 
 
-def tokenize(docs: DataFrame, vocabulary: str, text: str = "text",
-             ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
+             decoded: str = "decoded", keep_words: bool = True) -> DataFrame:
     """Add the token ids and the text decoded from them to every row.
 
     Every row is kept, repeated ones too.  NULL and empty texts have no ids
     and decode to empty text.  A column that already has one of the new names
     is replaced.
+
+    Python workers keep the vocabulary and the words they have seen, which
+    saves time but holds memory as long as the session lasts.  Without
+    ``keep_words`` they give it back after each task.
     """
     @F.arrow_udf("ids array<int>, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
-        encoder = word_encoder(vocabulary)
-        lists = encode_texts(texts, encoder)
-        return pa.StructArray.from_arrays([lists, decode_ids(lists, encoder)], ["ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            encoder = word_encoder(vocabulary)
+            lists = encode_texts(texts, encoder)
+            yield pa.StructArray.from_arrays([lists, decode_ids(lists, encoder)], ["ids", "decoded"])
+        if not keep_words:
+            encoder = None
+            word_encoder.cache_clear()
 
     found = both(F.col(text))
     return docs.withColumns({ids: found["ids"], decoded: found["decoded"]})
