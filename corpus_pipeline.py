@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
 keeps, with their columns; the last adds token ids.  Its result is written
 as Parquet under the shared checkpoint folder, and the next stage reads it.
+
+NULL texts count as empty in every stage, and empty texts are near duplicates
+of each other.  Repeated rows, also those without an id, are copies like any
+others.  Other columns are carried along.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text, the text decoded from them, and their number."""
-    return bpe.tokenize(docs, bpe.read_vocabulary()).withColumn("n_tokens", F.size("token_ids"))
+    return bpe.tokenize(docs, bpe.read_vocabulary(), keep_words=False).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
