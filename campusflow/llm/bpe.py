@@ -226,8 +226,9 @@ def tokenize(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "t
             lists = encode_texts(texts, encoder)
             yield pa.StructArray.from_arrays([lists, decode_ids(lists, encoder)], ["ids", "decoded"])
         if not keep_words:
-            encoder = None
+            encoder = texts = lists = None
             word_encoder.cache_clear()
+            pa.default_memory_pool().release_unused()
 
     found = both(F.col(text))
     return docs.withColumns({ids: found["ids"], decoded: found["decoded"]})

@@ -99,6 +99,7 @@ def search_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             size += len(piece[3])
     if held:
         yield search(held)
+    pa.default_memory_pool().release_unused()  # blocks are large, and idle workers would keep them
 
 
 def deal_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
