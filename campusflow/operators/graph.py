@@ -15,15 +15,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
+from campusflow.session import run_dir
 
-# Largest edge list (rows) shipped whole to every task; beyond it the
-# current values are shuffled to the edges instead.
-BROADCAST_EDGE_LIMIT = 2_000_000
-
-# Edges per shuffle partition in each PageRank step.
-EDGES_PER_PARTITION = 1_000_000
+log = logging.getLogger(__name__)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
@@ -60,19 +54,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
              .unionByName(nodes.select(F.col("node").alias("src"),
                                        F.col("node").alias("dst"),
-                                       F.lit(0.0).alias("share")))
-             .checkpoint())
-    edge_rows = links.count()
-    if edge_rows <= BROADCAST_EDGE_LIMIT:
-        links = F.broadcast(links)
-    # A small graph does not pay for hundreds of near-empty partitions per step.
-    parts = max(1, -(-edge_rows // EDGES_PER_PARTITION))
+                                       F.lit(0.0).alias("share"))))
+    # Read back from files, whose size lets Spark decide whether every task may hold the links.
+    path = run_dir(edges.sparkSession, "links")
+    links.write.parquet(path)
+    links = edges.sparkSession.read.schema(links.schema).parquet(path)
     teleport = (1.0 - damping) / n
 
     def step(x: DataFrame) -> DataFrame:
         return (x.join(links, x["node"] == links["src"])
                 .select(F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("c"))
-                .repartition(parts, "node")
                 .groupBy("node")
                 .agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("x")))
 

@@ -13,6 +13,7 @@ from campusflow.operators.nearby import nearby_before
 from campusflow.operators.spelling import group_spellings
 from campusflow.plans.fire import distinct_dispatches
 from campusflow.session import run_dir
+from campusflow.sources.files import read_json, write_json
 from campusflow.sources.tables import load_table
 
 CITY_ALIASES = {"LP": "Larkport"}
@@ -54,8 +55,35 @@ def located_calls(dispatches: DataFrame) -> DataFrame:
             .groupBy("CallNumber").agg(first).select("CallNumber", "first.*"))
 
 
+RECORD_DDL = ("CallNumber BIGINT, IncidentNumber BIGINT, CallType STRING, call_date DATE, City STRING, Neighborhood STRING, "
+              "units ARRAY<STRUCT<UnitID: STRING, UnitType: STRING, Delay: FLOAT>>")
+
+
+def records_of_calls(dispatches: DataFrame) -> DataFrame:
+    """One record per call, with its ``units`` in the order in which they were sent.
+
+    Other columns have the first value that any dispatch of the call knows.
+    """
+    place = [F.col("UnitSequenceInCallDispatch").alias("place"), F.col("RowID").alias("id")]
+    once = distinct_dispatches(dispatches, "CallNumber", "IncidentNumber", "CallType", "CallDate", "City", "Neighborhood", "UnitID", "UnitType",
+                               "Delay", "UnitSequenceInCallDispatch").withColumn("call_date", parse_date("CallDate"))
+    names = ["IncidentNumber", "CallType", "call_date", "City", "Neighborhood"]
+    first = [F.min(F.when(F.col(n).isNotNull(), F.struct(*place, F.col(n).alias("value")))).alias(n) for n in names]
+    units = F.array_sort(F.collect_list(F.struct(*place, "UnitID", "UnitType", "Delay"))).alias("units")
+    return once.groupBy("CallNumber").agg(*first, units).select("CallNumber", *(F.col(n)["value"].alias(n) for n in names), F.transform(
+        "units", lambda u: F.struct(u.UnitID.alias("UnitID"), u.UnitType.alias("UnitType"), u.Delay.alias("Delay"))).alias("units"))
+
+
 # ---- jobs over a data folder ---------------------------------------------------
 
+def call_records(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One record per call with its units nested inside, written as JSON for other systems."""
+    path = path or run_dir(spark, "call-records")
+    write_json(records_of_calls(load_table(spark, data_dir, "fire_calls")), path)
+    return read_json(spark, path, RECORD_DDL)
+
+
+
 def calls_city_cleanup(spark: SparkSession, data_dir: str, aliases: dict[str, str] | None = None) -> DataFrame:
     """Which city spellings mean the same city; the dispatches are stored with one name per city."""
     return clean_cities(load_table(spark, data_dir, "fire_calls"), run_dir(spark, "named-cities"),
@@ -107,6 +135,21 @@ def yearly_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- expected results as SQL, over view fire_calls ------------------------------------------
 
+# The units are given as JSON text here.
+CALL_RECORDS_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (RowID) *, CASE WHEN regexp_matches(CallDate, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+                                       THEN try_strptime(CallDate, '%m/%d/%Y')::DATE END AS call_date
+    FROM fire_calls)
+SELECT CallNumber, first(IncidentNumber ORDER BY UnitSequenceInCallDispatch, RowID) FILTER (IncidentNumber IS NOT NULL) AS IncidentNumber,
+       first(CallType ORDER BY UnitSequenceInCallDispatch, RowID) FILTER (CallType IS NOT NULL) AS CallType,
+       first(call_date ORDER BY UnitSequenceInCallDispatch, RowID) FILTER (call_date IS NOT NULL) AS call_date,
+       first(City ORDER BY UnitSequenceInCallDispatch, RowID) FILTER (City IS NOT NULL) AS City,
+       first(Neighborhood ORDER BY UnitSequenceInCallDispatch, RowID) FILTER (Neighborhood IS NOT NULL) AS Neighborhood,
+       to_json(list({'UnitID': UnitID, 'UnitType': UnitType, 'Delay': Delay} ORDER BY UnitSequenceInCallDispatch, RowID)) AS units
+FROM d GROUP BY CallNumber
+"""
+
 CALLS_CITY_CLEANUP_SQL = r"""
 WITH RECURSIVE counts AS (
     SELECT City, COUNT(DISTINCT RowID) AS dispatches FROM fire_calls WHERE regexp_matches(City, '\S') GROUP BY City),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.expressions import epoch_millis_to_instant
 from campusflow.operators.relational import min_row_by
 from campusflow.operators.sketches import approx_distinct
+from campusflow.session import run_dir
 from campusflow.sources.files import read_json
 from campusflow.sources.schemas import bind_record, struct_of, READINGS_DDL
 from campusflow.sources.tables import load_table
@@ -230,6 +231,18 @@ SELECT cn, make_timestamp((timestamp // 3600000) * 3600000000) AS window_start,
 FROM device_readings GROUP BY 1, 2
 """
 
+FEED_RECONCILIATION_SQL = """
+WITH archive AS (SELECT DISTINCT device_id, timestamp, temp, c02_level FROM device_readings),
+feed AS (SELECT device_id, timestamp, temp, c02_level, MIN(arrived) AS arrived FROM reading_feed GROUP BY ALL),
+readings AS (
+    SELECT coalesce(a.timestamp, f.timestamp) AS t, a.timestamp IS NOT NULL AS kept, f.timestamp IS NOT NULL AS came, f.arrived
+    FROM archive a FULL JOIN feed f USING (device_id, timestamp, temp, c02_level))
+SELECT CAST(make_timestamp(t * 1000) AS DATE) AS day, COUNT(*) FILTER (kept) AS archived, COUNT(*) FILTER (kept AND came) AS received,
+       COUNT(*) FILTER (kept AND NOT came) AS missing, COUNT(*) FILTER (NOT kept) AS "unknown",
+       COUNT(*) FILTER (kept AND came AND arrived > t + 3600000) AS late
+FROM readings GROUP BY 1
+"""
+
 # Exact distinct devices per country; the estimate must stay within 5% of it.
 DEVICES_BY_COUNTRY_EXACT_SQL = """
 SELECT cn, COUNT(DISTINCT device_id) AS exact_devices FROM device_readings GROUP BY cn
@@ -244,6 +257,31 @@ HAVING AVG(c02_level) > 1200 ORDER BY avg_c02_level DESC
 DEVICE_JSON_INGEST_SQL = "SELECT * FROM device_readings"
 
 
+def reconcile(archive: DataFrame, feed: DataFrame, missing_path: str, late_hours: float = 1) -> DataFrame:
+    """Compare two copies of the readings day by day; write what the feed lacks.
+
+    Equal readings of both are brought together by one grouping, which also
+    drops repeated rows before they are shuffled.  The missing readings replace
+    earlier ones under ``missing_path``.
+    """
+    reading = ["device_id", "timestamp", "temp", "c02_level"]
+    both = (archive.select(*reading, F.lit(True).alias("kept"), F.lit(None).cast("long").alias("arrived"))
+            .unionByName(feed.select(*reading, F.lit(False).alias("kept"), "arrived"))
+            .groupBy(*reading).agg(F.max("kept").alias("kept"), F.min("arrived").alias("arrived")).checkpoint())
+    came = F.col("arrived").isNotNull()
+    both.where(F.col("kept") & ~came).select(*reading).write.mode("overwrite").parquet(missing_path)
+    late = F.col("arrived") > F.col("timestamp") + int(late_hours * 3_600_000)
+    return both.groupBy(F.to_date(epoch_millis_to_instant("timestamp")).alias("day")).agg(
+        F.count_if("kept").alias("archived"), F.count_if(F.col("kept") & came).alias("received"), F.count_if(F.col("kept") & ~came).alias("missing"),
+        F.count_if(~F.col("kept")).alias("unknown"), F.count_if(F.col("kept") & late).alias("late"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str, late_hours: float = 1) -> DataFrame:
+    """Readings per day that the feed lost, changed or brought late, against the archive."""
+    return reconcile(load_table(spark, data_dir, "device_readings"), load_table(spark, data_dir, "reading_feed"),
+                     run_dir(spark, "missing-readings"), late_hours)
+
+
 def device_location_clusters(spark: SparkSession, data_dir: str, k: int = 5,
                              seed: int = 7) -> DataFrame:
     """Group devices into ``k`` regions by where they report from.

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.sources.files import read_csv
-from campusflow.sources.schemas import DATASET_DDL
+from campusflow.sources.schemas import DATASET_DDL, struct_of
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -25,10 +25,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read dataset ``name`` from ``data_dir`` with its declared schema.
 
     Parquet is preferred; a raw CSV or JSON Lines table is used when no
-    Parquet table is present.
+    Parquet table is present.  Raises ``ValueError`` if a Parquet table lacks
+    declared columns, which would else be read as NULL.
     """
     ddl = DATASET_DDL[name]
     try:
+        stored = {c.lower() for c in spark.read.parquet(table_path(data_dir, name)).columns}
+        missing = [c for c in struct_of(ddl).names if c.lower() not in stored]
+        if missing:
+            raise ValueError(f"table {name} has no column {', '.join(missing)}")
         return spark.read.schema(ddl).parquet(table_path(data_dir, name))
     except AnalysisException as missing:
         for fmt in ("csv", "json"):

@@ -102,13 +102,13 @@ def device_sessions(spark: SparkSession, folder: str, work_dir: str, gap_hours:
 
 def device_offline_alerts(spark: SparkSession, data_dir: str, max_hours: float = 120) -> DataFrame:
     """When each device went quiet and when it was back, from the feed read as a stream."""
-    folder, pattern = table_landing(spark, data_dir, "reading_feed", FEED_DDL)
+    folder, pattern = table_landing(spark, data_dir, "reading_feed")
     return offline_alerts(spark, folder, run_dir(spark, "offline-alerts"), max_hours, pattern)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str, gap_hours: float = 24) -> DataFrame:
     """Each device's sessions of activity, from the feed read as a stream."""
-    folder, pattern = table_landing(spark, data_dir, "reading_feed", FEED_DDL)
+    folder, pattern = table_landing(spark, data_dir, "reading_feed")
     return device_sessions(spark, folder, run_dir(spark, "device-sessions"), gap_hours, pattern)
 
 

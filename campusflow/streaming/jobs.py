@@ -113,30 +113,28 @@ def low_battery_alerts(spark: SparkSession, folder: str, work_dir: str,
     """Per device with a low reading: first low event time and number of low readings.
 
     Besides the running state, each device raises one alert, written to
-    ``work_dir/alerts`` in the batch where it first reports low.  A replayed
-    batch rewrites its own alert folder and compares only with earlier
-    batches, so no device is alerted twice.
+    ``work_dir/alerts`` in the batch where it first reports low.  The state
+    notes the time of a device's first and latest batch; they are equal in the
+    first one only, so earlier alerts are never read again.  A replayed batch has
+    its old time and rewrites its own alert folder.
     """
     readings = arriving_files(spark, folder, fmt, READINGS_DDL, pattern,
                               max_files_per_trigger)
-    low = readings.where(F.col("battery_level") < F.lit(threshold))
+    low = readings.where(F.col("battery_level") < F.lit(threshold)).withColumn("batch_time", F.current_timestamp())
     agg = (low.groupBy("device_id")
            .agg(F.min("timestamp").alias("first_low_ts"),
-                F.count(F.lit(1)).alias("low_readings")))
+                F.count(F.lit(1)).alias("low_readings"),
+                F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch")))
     alerts_dir = f"{work_dir}/alerts"
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("device_id", "first_low_ts")
-        earlier = read_batches(batch.sparkSession, alerts_dir)
-        if earlier is not None:
-            seen = earlier.where(F.col(BATCH_COLUMN) < batch_id).select("device_id")
-            fresh = fresh.join(seen, "device_id", "left_anti")
+        fresh = batch.where("first_batch = latest_batch").select("device_id", "first_low_ts")
         fresh.write.mode("overwrite").parquet(f"{alerts_dir}/{BATCH_COLUMN}={batch_id}")
 
     return run_running_aggregate(agg, ["device_id"], f"{work_dir}/result",
                                  f"{work_dir}/checkpoint", extra=raise_alerts,
                                  compact_every=compact_every,
-                                 state_partitions=state_partitions)
+                                 state_partitions=state_partitions).drop("first_batch", "latest_batch")
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame | None:
@@ -204,44 +202,43 @@ def counts_per_run(spark: SparkSession, folder: str, work_dir: str, pattern: str
 
 # ---- jobs over a data folder -------------------------------------------------------
 
-def table_landing(spark: SparkSession, data_dir: str, name: str, ddl: str) -> tuple[str, str | None]:
+def table_landing(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Where to stream dataset ``name`` from: (folder, file-name pattern).
 
     A table stored as a folder of part files is streamed as that folder; a
     table stored as a single ``<name>.parquet`` file is streamed from the
-    data folder, narrowed to that file name.  The check lists files only
-    (the schema is given, so no file is opened).
+    data folder, narrowed to that file name.
     """
     path = table_path(data_dir, name)
-    files = spark.read.schema(ddl).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return data_dir, f"{name}.parquet"
     return path, None
 
 
 def co2_stream_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total CO2 per country over the readings read as a stream."""
-    folder, pattern = table_landing(spark, data_dir, "device_readings", READINGS_DDL)
+    folder, pattern = table_landing(spark, data_dir, "device_readings")
     return co2_running_totals(spark, folder, run_dir(spark, "co2-stream"), pattern=pattern)
 
 
 def calls_stream_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-dispatch counts per year and ISO week over the calls stream."""
-    folder, pattern = table_landing(spark, data_dir, "fire_calls", CALLS_DDL)
+    folder, pattern = table_landing(spark, data_dir, "fire_calls")
     return weekly_dispatch_counts(spark, folder, run_dir(spark, "calls-stream"),
                                   pattern=pattern)
 
 
 def delay_band_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running flight counts per origin and delay band over the flights stream."""
-    folder, pattern = table_landing(spark, data_dir, "flight_delays", FLIGHTS_DDL)
+    folder, pattern = table_landing(spark, data_dir, "flight_delays")
     return band_counts(spark, folder, run_dir(spark, "bands-stream"), pattern=pattern)
 
 
 def low_battery_alert_stream(spark: SparkSession, data_dir: str,
                              threshold: int = 3) -> DataFrame:
     """Low-battery state per device over the readings stream."""
-    folder, pattern = table_landing(spark, data_dir, "device_readings", READINGS_DDL)
+    folder, pattern = table_landing(spark, data_dir, "device_readings")
     return low_battery_alerts(spark, folder, run_dir(spark, "battery-stream"),
                               threshold, pattern=pattern)
 

@@ -43,6 +43,7 @@ CASES = [
     (devices.hourly_country_averages, devices.HOURLY_COUNTRY_AVERAGES_SQL),
     (devices.co2_offending_countries, devices.CO2_OFFENDING_COUNTRIES_SQL),
     (devices.device_silences, devices.DEVICE_SILENCES_SQL),
+    (devices.feed_reconciliation, devices.FEED_RECONCILIATION_SQL),
     (flights.long_delays_on_route, flights.LONG_DELAYS_ON_ROUTE_SQL),
     (flights.delay_bands, flights.DELAY_BANDS_SQL),
     (flights.origin_date_window, flights.ORIGIN_DATE_WINDOW_SQL),
@@ -77,7 +78,7 @@ def test_matches_sql(spark, sf_dir, job, sql):
 
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "calls_city_cleanup", "repeat_calls_nearby", "yearly_station_report", "pay_at_promotion",
+    "feed_reconciliation", "calls_city_cleanup", "repeat_calls_nearby", "yearly_station_report", "pay_at_promotion",
     "trips_by_destination", "trips_ingest_validated", "rider_age_bands", "calls_by_week",
     "bike_relocations", "peak_trips_under_way", "device_silences", "pay_history_with_titles",
     "station_net_flow", "dispatches_by_hour", "on_time_performance_by_origin",

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.operators.graph import pagerank, shortest_hops
-from campusflow.plans import bikes, fire, flights
+from campusflow.plans import bikes, devices, fire, flights
 from campusflow.sources.tables import load_table
 
 
@@ -116,3 +117,21 @@ def test_delay_regression_beats_the_mean(spark, sf_dir):
     rmse = np.sqrt(((pred.delay - pred.predicted_delay) ** 2).mean())
     base = np.sqrt(((pred.delay - mean) ** 2).mean())
     assert rmse <= 0.99 * base
+
+
+def test_regions_join_across_the_date_line(spark, sf_dir, tmp_path):
+    """Devices are moved to two made-up places, one of them on both sides of longitude 180."""
+    near = F.when(F.col("device_id") % 2 == 0, F.lit(50.0)).otherwise(F.lit(-17.0))
+    side = F.when(F.col("device_id") % 4 == 1, F.lit(179.5)).otherwise(F.lit(-179.5))
+    moved = load_table(spark, sf_dir, "device_readings").withColumn("latitude", near).withColumn(
+        "longitude", F.when(F.col("device_id") % 2 == 0, F.lit(10.0)).otherwise(side))
+    moved.write.parquet(f"{tmp_path}/device_readings.parquet")
+    rows = devices.device_location_clusters(spark, str(tmp_path), k=2).collect()
+    assert len(rows) == moved.select("device_id").distinct().count()
+    clusters = {(r.device_id % 2, r.cluster) for r in rows}
+    assert len(clusters) == len({c for _, c in clusters}) == 2
+    for r in rows:
+        place = (50.0, 10.0) if r.device_id % 2 == 0 else (-17.0, 179.5 if r.device_id % 4 == 1 else -179.5)
+        assert (r.latitude, r.longitude) == pytest.approx(place)
+        assert abs(r.centre_latitude - place[0]) < 0.1 and (r.device_id % 2 == 0) == (abs(r.centre_longitude - 10) < 0.1)
+        assert r.device_id % 2 == 0 or abs(r.centre_longitude) > 179

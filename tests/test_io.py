@@ -262,3 +262,9 @@ def test_offload_sets_rows_without_an_employee_aside(spark, tmp_path):
             ("employees", 1, 1, 0), ("salaries", 2, 1, 1), ("titles", 1, 1, 0)]
     assert spark.read.parquet(f"{tmp_path}/quarantine/salaries").collect() == [(2, 20)]
     assert spark.read.parquet(f"{tmp_path}/titles").first().title == "Staff "
+
+
+def test_a_table_without_a_declared_column_is_an_error(spark, sf_dir, tmp_path):
+    load_table(spark, sf_dir, "flight_delays").drop("delay").write.parquet(f"{tmp_path}/flight_delays.parquet")
+    with pytest.raises(ValueError, match="flight_delays has no column delay"):
+        load_table(spark, str(tmp_path), "flight_delays")

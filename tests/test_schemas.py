@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from campusflow.plans import bikes, devices, employees, fire, flights
-from campusflow.streaming import jobs as streams
+from campusflow.plans import bike_planning, bikes, call_patterns, devices, employees, fire, flights
+from campusflow.streaming import device_watch, jobs as streams
 
 # Job, then its output as a DDL string.
 SCHEMAS = [
@@ -160,6 +160,31 @@ SCHEMAS = [
      'emp_no bigint, salary int, from_date date, to_date date, still_paid boolean'),
     (employees.salary_band_counts,
      'band string, rows bigint, avg_salary double'),
+    (employees.pay_at_promotion,
+     'emp_no bigint, title string, from_date date, salary int, paid_since date, next_salary int'),
+    (call_patterns.calls_city_cleanup,
+     'City string, city_name string, dispatches bigint'),
+    (call_patterns.repeat_calls_nearby,
+     'CallNumber bigint, CallType string, call_date date, neighbours bigint, since date'),
+    (call_patterns.units_sent_together,
+     'units string, unit_count int, calls bigint'),
+    (call_patterns.yearly_station_report,
+     ('level string, call_year int, Battalion string, StationArea string, '
+      'dispatches bigint, calls bigint, mean_delay double')),
+    (call_patterns.call_records,
+     ('CallNumber bigint, IncidentNumber bigint, CallType string, call_date date, City string, '
+      'Neighborhood string, units array<struct<UnitID:string,UnitType:string,Delay:float>>')),
+    (devices.feed_reconciliation,
+     'day date, archived bigint, received bigint, missing bigint, unknown bigint, late bigint'),
+    (bike_planning.bikes_needed_by_station,
+     'station_id bigint, day date, taken bigint, brought bigint, bikes_needed bigint'),
+    (bike_planning.daily_trips_forecast,
+     'day date, trips bigint, predicted_trips double'),
+    (device_watch.device_offline_alerts,
+     'device_id bigint, reported_at timestamp, event string'),
+    (device_watch.device_sessions_stream,
+     ('device_id bigint, session_start timestamp, session_end timestamp, readings bigint, '
+      'max_temp bigint, max_c02_level bigint')),
 ]
 
 

@@ -141,16 +141,12 @@ def test_table_stored_as_folder_streams_whole(spark, sf_dir):
     data_dir = tempfile.mkdtemp()
     flights_df = load_table(spark, sf_dir, "flight_delays")
     flights_df.repartition(3).write.parquet(os.path.join(data_dir, "flight_delays.parquet"))
-    folder, pattern = jobs.table_landing(spark, data_dir, "flight_delays",
-                                         "date STRING, delay INT, distance INT, "
-                                         "origin STRING, destination STRING")
+    folder, pattern = jobs.table_landing(spark, data_dir, "flight_delays")
     assert pattern is None and folder.endswith("flight_delays.parquet")
     got = jobs.delay_band_stream_counts(spark, data_dir)
     expected = duck(sf_dir).execute(jobs.DELAY_BAND_STREAM_COUNTS_SQL).fetchall()
     assert as_bag(got.collect()) == as_bag(expected)
-    single = jobs.table_landing(spark, sf_dir, "flight_delays",
-                                "date STRING, delay INT, distance INT, origin STRING, "
-                                "destination STRING")
+    single = jobs.table_landing(spark, sf_dir, "flight_delays")
     assert single == (sf_dir, "flight_delays.parquet")
 
 
