@@ -152,7 +152,7 @@ def repeats_in_pieces(sized: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_windows(numbered: DataFrame, length: int) -> DataFrame:
-    """Ranges of repeated windows in each row: ``row``, ``first`` and ``last`` start."""
+    """Repeated windows in pieces of each ``row``: ``ranges`` of ``first`` and ``last`` start."""
     texts = numbered.select("row", "doc.text")
     pieces = save_step(texts.mapInArrow(lambda b: find_pieces(b, length),
                                         "row long, first long, last long, at long, key long, piece long"))
@@ -165,7 +165,10 @@ def repeated_windows(numbered: DataFrame, length: int) -> DataFrame:
     cut = (texts.join(wanted, "row").select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("cut"))
            .selectExpr("cut.key", "cut.piece", "cut.repeated", "cut.pieces", "cut.at - cut.first at", "0L low", f"{length - ANCHOR_BYTES}L high",
                        f"substring(text, int(cut.first + 1), int(cut.last - cut.first + {length})) text"))
-    return pieces.join(repeats_in_pieces(cut, length).unionByName(alone), ["key", "piece"]).selectExpr("row", "first + from first", "first + to last")
+    found = (repeats_in_pieces(cut, length).unionByName(alone).groupBy("key", "piece")
+             .agg(F.collect_list(F.struct("from", "to")).alias("found")))
+    return pieces.join(found, ["key", "piece"]).selectExpr(
+        "row", "transform(found, f -> struct(first + f.from as first, first + f.to as last)) ranges")
 
 
 def cut_ranges(text: bytes, ranges: list, length: int) -> tuple[bytes, list[dict]]:
@@ -192,7 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"repeats have at least {2 * ANCHOR_BYTES} bytes")
     numbered = number_rows(docs)
-    ranges = repeated_windows(numbered, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    ranges = repeated_windows(numbered, length).groupBy("row").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
     @F.arrow_udf("kept binary, removed array<struct<start: long, end: long>>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
