@@ -121,7 +121,8 @@ def plan_mix(texts: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORD
     """
     slots = draw_slots(sources, block_words, shard_blocks, seed).withColumnRenamed("words", "room")
     blocks = pack_blocks(texts.alias("texts"), sources.alias("sources"), block_words)
-    return blocks.join(slots, ["number", "block"]).where("at < room").select(
+    # Slots come from few rows but grow with the words, too many to broadcast.
+    return blocks.join(slots.hint("merge"), ["number", "block"]).where("at < room").select(
         "shard", "place", "at", "row", "first", F.least("words", F.col("room") - F.col("at")).alias("words"))
 
 

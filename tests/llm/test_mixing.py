@@ -65,6 +65,14 @@ def test_permutation_reaches_every_number_once(spark):
     assert sum(to == sorted(to) for to in found.values()) < 5
 
 
+def test_slots_are_not_broadcast(spark, capsys):
+    texts = spark.range(300).selectExpr("id row", "cast(id % 2 as string) source", "900L size", "xxhash64(id) `order`")
+    mixing.plan_mix(texts, mixing.set_targets(texts, F.lit(1))).explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join [number#" in line and ", block#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_blocks_hold_the_texts_words(spark):
     texts = [("a", " ".join(f"a{i}-{k}" for k in range(i))) for i in range(40)]
     texts += [(None, " ".join(f"n{i}" for i in range(700))), ("b", None), ("b", "")]
