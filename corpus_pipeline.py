@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from campusflow.llm import bpe, decontaminate, quality, repeated_bytes, simhash
 from campusflow.llm.tables import read_corpus_table, save_step
 
+#: Over 50 words have as many bytes at least, unless nearly all are shorter than four letters.
+PASSAGE_BYTES = 200
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -29,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long passages that also stand elsewhere out of the texts."""
-    return repeated_bytes.without_repeats(docs)
+    """Cut passages of over 50 words that also stand elsewhere out of the texts."""
+    return repeated_bytes.without_repeats(docs, PASSAGE_BYTES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -34,6 +34,19 @@ def test_odd_rows_pass_all_stages(spark, tmp_path):
         assert passage not in (row.text or "") and row.n_chars == len(row.text or "")
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    pick = random.Random(5)
+
+    def prose(size):
+        return " ".join("".join(pick.choices("abcdefghij", k=pick.randrange(2, 8))) for _ in range(size))
+    passage, short = prose(52), prose(12)
+    texts = [f"{prose(90)} {part} {prose(90)}" for part in (passage, passage, short, short)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [kept[2], kept[3]] == texts[2:]
+    assert all(passage[1:-1] not in kept[i] and len(kept[i].split()) <= 182 for i in (0, 1))
+
+
 def test_no_documents(spark, tmp_path):
     write_tables(spark, str(tmp_path), [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from campusflow.llm import repeated_bytes
@@ -44,6 +45,16 @@ def test_passages_copies_and_runs(spark, tmp_path, monkeypatch, together):
     check(spark, str(tmp_path))
 
 
+def test_pieces_read_together_are_settled_at_once():
+    pick = random.Random(4)
+    passage, others = "".join(pick.choices("abcd ", k=2000)), ["".join(pick.choices("abcd ", k=600)) for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"row": range(50), "text": [o + passage for o in others]})
+    pieces, ranges = (b.to_pylist() for b in repeated_bytes.find_pieces(iter([batch]), 400))
+    assert len({(p["key"], p["piece"]) for p in pieces}) == len(pieces)
+    assert sorted(r["row"] for r in ranges) == list(range(50))
+    assert all(590 < r["first"] < 1000 and r["last"] == 2200 and r["key"] is None for r in ranges)
+
+
 def test_documents(spark, sf_dir):
     check(spark, sf_dir)
 
